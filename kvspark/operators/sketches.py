@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from kvspark.functions.columns import as_column
 
-# Relative standard deviation of distinct counts: 2% error stays beyond
-# four standard deviations.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of distinct counts.  Spark then keeps
+# 2^14 registers, whose standard error of 0.8% puts 2% beyond two and a half
+# standard deviations, met in about 99% of runs.
+DISTINCT_RSD = 0.01
 # Rank accuracy of quantiles: the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 

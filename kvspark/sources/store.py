@@ -1,24 +1,31 @@
-"""Key-value stores kept as Parquet folders partitioned by segment.
+"""Key-value stores kept as Parquet folders partitioned by groups of segments.
 
 A store is a folder holding ``_meta``, one JSON line with the schema and the
-segment count, and ``data/segment=N/*.parquet`` with one row per key.  Every
-key lives in exactly one segment, so a scan of a segment set is a partition
-filter that Spark prunes at planning time, and disjoint segment sets never
-read a row twice.
+segment layout, and ``data/part=P/*.parquet`` with one row per key.  Every
+key lives in exactly one segment and every segment in exactly one folder
+(``P = segment % folders``), so a scan of a segment set is a folder filter
+that Spark prunes at planning time plus a pushed-down filter on the
+``segment`` column, and disjoint segment sets never read a row twice.  Rows
+are sorted by segment inside each file, so that filter skips row groups.
 
 Writes are upserts: new keys are inserted, the whole value of an existing key
 is replaced and every other key is kept.  An upsert evaluates its rows once
-into a staging table, finds the segments they touch, and rewrites only those
-segments with Spark's dynamic partition overwrite.  Rows written together are
+into a staging table, finds the folders they touch, and rewrites only those
+folders with Spark's dynamic partition overwrite.  Rows written together are
 collapsed to one per key first: by last write wins when an order is given,
 and otherwise repeated keys must carry equal rows.
+
+A store assumes one writer at a time.  The commit of a rewrite replaces
+folder by folder, so a crash during it can leave some folders rewritten and
+others not; rerunning the same upsert completes it, since upserts are
+idempotent.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +35,11 @@ from pyspark.sql import types as T
 from kvspark.workspace import stage
 
 SEGMENTS = 256
+# Physical folders per store by default: each holds the segments congruent
+# to its number, so rewriting one folder rewrites 1/16 of the store.
+FOLDERS = 16
 _KEY_TYPES = (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-_RESERVED = ("segment",)
+_RESERVED = ("segment", "part")
 
 
 class SchemaMismatch(ValueError):
@@ -49,23 +59,34 @@ class StoreMeta:
     schema: T.StructType
     num_segments: int = SEGMENTS
     by_hash: bool = True
+    folders: int = FOLDERS
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
     def full_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("segment", T.IntegerType(), False)])
+        return T.StructType(
+            list(self.schema.fields)
+            + [T.StructField("segment", T.IntegerType(), False), T.StructField("part", T.IntegerType(), False)]
+        )
 
     def to_json(self) -> str:
         return json.dumps(
-            {"schema": self.schema.jsonValue(), "num_segments": self.num_segments, "by_hash": self.by_hash}
+            {
+                "schema": self.schema.jsonValue(),
+                "num_segments": self.num_segments,
+                "by_hash": self.by_hash,
+                "folders": self.folders,
+            }
         )
 
     @staticmethod
     def from_json(text: str) -> StoreMeta:
         d = json.loads(text)
-        return StoreMeta(T.StructType.fromJson(d["schema"]), int(d["num_segments"]), bool(d["by_hash"]))
+        return StoreMeta(
+            T.StructType.fromJson(d["schema"]), int(d["num_segments"]), bool(d["by_hash"]), int(d["folders"])
+        )
 
 
 def segment_of(key: Column | str, num_segments: int = SEGMENTS) -> Column:
@@ -82,19 +103,31 @@ def _data_path(path: str) -> str:
     return f"{path.rstrip('/')}/data"
 
 
+# Metadata this process has read or written, by store path.  Stores have one
+# writer at a time, so what this process wrote last is current.
+_META: dict[str, StoreMeta] = {}
+
+
 def read_meta(spark: SparkSession, path: str) -> StoreMeta | None:
     """The store's metadata, or None if ``path`` holds no store."""
+    key = path.rstrip("/")
+    if key in _META:
+        return _META[key]
     try:
         row = spark.read.text(_meta_path(path)).first()
     except AnalysisException:
         return None
-    return None if row is None else StoreMeta.from_json(row[0])
+    if row is None:
+        return None
+    _META[key] = StoreMeta.from_json(row[0])
+    return _META[key]
 
 
 def _write_meta(spark: SparkSession, path: str, meta: StoreMeta) -> None:
     spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(
         _meta_path(path)
     )
+    _META[path.rstrip("/")] = meta
 
 
 def _require_meta(spark: SparkSession, path: str) -> StoreMeta:
@@ -115,10 +148,12 @@ def _check_store_schema(schema: T.StructType) -> None:
             raise SchemaMismatch(f"{n} is kept by the store and cannot be a column")
 
 
-def create_store(spark: SparkSession, path: str, schema: T.StructType | str, num_segments: int = SEGMENTS) -> StoreMeta:
+def create_store(spark: SparkSession, path: str, schema: T.StructType | str, num_segments: int = SEGMENTS,
+                 folders: int = FOLDERS) -> StoreMeta:
     """Create an empty store; fails if ``path`` already holds one.
 
     ``schema`` holds ``key``, ``value`` and any further columns kept per key.
+    ``folders`` sets how many physical folders the segments are spread over.
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
@@ -126,12 +161,11 @@ def create_store(spark: SparkSession, path: str, schema: T.StructType | str, num
     _check_store_schema(schema)
     if not 1 <= num_segments <= 1 << 16:
         raise ValueError(f"segment count out of range: {num_segments}")
+    if not 1 <= folders <= num_segments:
+        raise ValueError(f"folder count out of range: {folders}")
     if read_meta(spark, path) is not None:
         raise FileExistsError(f"a store already exists at {path}")
-    meta = StoreMeta(schema, num_segments, True)
-    spark.createDataFrame([], meta.full_schema()).write.mode("errorifexists").partitionBy("segment").parquet(
-        _data_path(path)
-    )
+    meta = StoreMeta(schema, num_segments, True, folders)
     _write_meta(spark, path, meta)
     return meta
 
@@ -150,6 +184,21 @@ def check_segments(segments: Iterable[int], num_segments: int = SEGMENTS) -> lis
     return ids
 
 
+def _read_data(spark: SparkSession, path: str, meta: StoreMeta) -> DataFrame:
+    """All rows of a store with the folder column; an unwritten store reads as empty."""
+    try:
+        return spark.read.schema(meta.full_schema()).parquet(_data_path(path))
+    except AnalysisException:
+        return spark.createDataFrame([], meta.full_schema())
+
+
+def _scan_folders(spark: SparkSession, path: str, meta: StoreMeta, folders: Sequence[int] | None) -> DataFrame:
+    df = _read_data(spark, path, meta)
+    if folders is not None:
+        df = df.where(F.col("part").isin(list(folders)))
+    return df.drop("part")
+
+
 def scan(spark: SparkSession, path: str, segments: Iterable[int] | None = None) -> DataFrame:
     """Every entry of a store, or of the given segments only, as ``key, value, ..., segment``.
 
@@ -160,14 +209,17 @@ def scan(spark: SparkSession, path: str, segments: Iterable[int] | None = None)
     meta = read_meta(spark, path)
     if meta is None:
         df = spark.read.parquet(path)
-        n = SEGMENTS
-    else:
-        df = spark.read.schema(meta.full_schema()).parquet(_data_path(path))
-        n = meta.num_segments
-    if segments is not None:
-        ids = check_segments(segments, n)
-        df = df.where(F.col("segment").isin(ids)) if ids else df.limit(0)
-    return df
+        if segments is None:
+            return df
+        ids = check_segments(segments, SEGMENTS)
+        return df.where(F.col("segment").isin(ids)) if ids else df.limit(0)
+    if segments is None:
+        return _scan_folders(spark, path, meta, None)
+    ids = check_segments(segments, meta.num_segments)
+    if not ids:
+        return _scan_folders(spark, path, meta, None).limit(0)
+    folders = sorted({s % meta.folders for s in ids})
+    return _scan_folders(spark, path, meta, folders).where(F.col("segment").isin(ids))
 
 
 def _cast_or_fail(name: str, have: T.DataType, want: T.DataType) -> bool:
@@ -268,7 +320,7 @@ def upsert(
     merge: MergeFn | None = None,
     unique: bool = False,
 ) -> int:
-    """Write ``df`` into the store at ``path``; returns the number of segments rewritten.
+    """Write ``df`` into the store at ``path``; returns the number of folders rewritten.
 
     * ``order_by``: rows of one key are collapsed to the greatest (last write
       wins); without it, a key offered twice with different rows fails.
@@ -278,7 +330,6 @@ def upsert(
     * ``merge``: a function of the old and new row's column getters giving
       the new columns, e.g. adding counts; the old getter yields nulls for a
       new key.
-
     * ``unique``: the rows have one per key by construction, e.g. the
       output of an aggregation by key, so no collapsing step is planned.
 
@@ -304,17 +355,17 @@ def upsert(
         )
     staged = stage(rows.select(*meta.columns, "segment"), "upsert")
     summary = staged.agg(
-        F.collect_set("segment").alias("segments"),
+        F.collect_set(F.pmod("segment", F.lit(meta.folders))).alias("folders"),
         F.coalesce(F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)), F.lit(True)).alias("by_hash"),
     ).first()
-    touched = sorted(summary["segments"])
+    touched = sorted(summary["folders"])
     if not touched:
         return 0
     if meta.by_hash and not summary["by_hash"]:
-        meta = StoreMeta(meta.schema, meta.num_segments, False)
+        meta = replace(meta, by_hash=False)
         _write_meta(spark, path, meta)
 
-    old = scan(spark, path, touched).withColumn("_old", F.lit(True))
+    old = _scan_folders(spark, path, meta, touched).withColumn("_old", F.lit(True))
     new = staged.withColumn("_new", F.lit(True))
     j = old.alias("o").join(new.alias("n"), "key", "full_outer")
     is_new = F.col("n._new").isNotNull()
@@ -327,8 +378,8 @@ def upsert(
 
     if merge is not None:
         merged = merge(o, n)
-        cols = [F.when(is_new, merged[c]).otherwise(o(c)).alias(c) if c in merged else
-                F.when(is_new, n(c)).otherwise(o(c)).alias(c) for c in meta.columns if c != "key"]
+        cols = [F.when(is_new, merged[c] if c in merged else n(c)).otherwise(o(c)).alias(c)
+                for c in meta.columns if c != "key"]
     else:
         take = is_new
         if keep_newer:
@@ -338,34 +389,37 @@ def upsert(
             take = is_new & (F.col("o._old").isNull() | (newer > older))
         cols = [F.when(take, n(c)).otherwise(o(c)).alias(c) for c in meta.columns if c != "key"]
     result = j.select(F.col("key"), *cols, F.coalesce(o("segment"), n("segment")).alias("segment"))
-    _write_segments(result, path)
+    _write_folders(result, path, meta)
     return len(touched)
 
 
-def _write_segments(df: DataFrame, path: str) -> None:
-    """Replace the segments present in ``df`` and leave all others as they are.
+def _write_folders(df: DataFrame, path: str, meta: StoreMeta, mode: str = "dynamic") -> None:
+    """Replace the folders present in ``df`` and leave all others as they are.
 
-    The rebalance hint lets adaptive execution split a segment that holds a
+    The rebalance hint lets adaptive execution split a folder that holds a
     large share of the rows across tasks and merge small ones, so each task
-    writes few files.
+    writes few files; rows are sorted by segment within each file.
     """
     (
-        df.hint("rebalance", "segment")
+        df.withColumn("part", F.pmod("segment", F.lit(meta.folders)).cast("int"))
+        .hint("rebalance", "part")
+        .sortWithinPartitions("part", "segment")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("segment")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("part")
         .parquet(_data_path(path))
     )
 
 
 def load(df: DataFrame, path: str, order_by: Sequence[Column | str] | None = None,
-         num_segments: int = SEGMENTS, drop_nulls: bool = False, unique: bool = False) -> int:
+         num_segments: int = SEGMENTS, drop_nulls: bool = False, unique: bool = False,
+         folders: int = FOLDERS) -> int:
     """Upsert ``df`` into the store at ``path``, creating it with ``df``'s schema if needed.
 
     With ``drop_nulls`` rows with a null key or value are left out instead
-    of failing the load.  Returns the number of segments written.  Loading
+    of failing the load.  Returns the number of folders written.  Loading
     into a new store without an order writes the rows straight into their
-    segments and then checks, on the keys alone, that each is there once.
+    folders and then checks, on the keys alone, that each is there once.
     """
     spark = df.sparkSession
     if drop_nulls:
@@ -374,7 +428,7 @@ def load(df: DataFrame, path: str, order_by: Sequence[Column | str] | None = Non
         return upsert(df, path, order_by=order_by, unique=unique)
     skip = set(_RESERVED) | {c for c in (order_by or ()) if isinstance(c, str)}
     schema = T.StructType([f for f in df.schema.fields if f.name not in skip])
-    meta = create_store(spark, path, schema, num_segments)
+    meta = create_store(spark, path, schema, num_segments, folders)
     if order_by:
         return upsert(df, path, order_by=order_by)
     return _load_new(df, path, meta, unique)
@@ -386,27 +440,27 @@ def _load_new(df: DataFrame, path: str, meta: StoreMeta, unique: bool) -> int:
     rows = conform(df, meta)
     if "segment" not in rows.columns:
         rows = rows.withColumn("segment", segment_of("key", meta.num_segments))
-    _write_segments(rows, path)
+    _write_folders(rows, path, meta)
     written = scan(spark, path)
     check = (
         written.groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("c"),
             F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)).alias("h"),
-            F.min("segment").alias("s"),
+            F.min(F.pmod("segment", F.lit(meta.folders))).alias("p"),
         )
         .agg(
             F.max("c").alias("most"),
             F.bool_and("h").alias("by_hash"),
             F.count(F.lit(1)).alias("keys"),
-            F.count_distinct("s").alias("segments"),
+            F.count_distinct("p").alias("folders"),
         )
         .first()
     )
     if check["keys"] == 0:
         return 0
     if not check["by_hash"]:
-        _write_meta(spark, path, StoreMeta(meta.schema, meta.num_segments, False))
+        _write_meta(spark, path, replace(meta, by_hash=False))
     if check["most"] > 1:
         if unique:
             clear(spark, path)
@@ -414,12 +468,11 @@ def _load_new(df: DataFrame, path: str, meta: StoreMeta, unique: bool) -> int:
         try:
             collapsed = stage(unique_by_key(written.drop("segment")).join(
                 written.select("key", "segment").dropDuplicates(["key"]), "key"), "load")
-            collapsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-                "segment").parquet(_data_path(path))
+            _write_folders(collapsed, path, meta, mode="static")
         except Exception:
             clear(spark, path)
             raise
-    return int(check["segments"])
+    return int(check["folders"])
 
 
 def clear(spark: SparkSession, path: str) -> None:
@@ -433,11 +486,11 @@ def clear(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], meta.full_schema())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("segment")
+        .partitionBy("part")
         .parquet(_data_path(path))
     )
     if not meta.by_hash:
-        _write_meta(spark, path, StoreMeta(meta.schema, meta.num_segments, True))
+        _write_meta(spark, path, replace(meta, by_hash=True))
 
 
 def copy_store(spark: SparkSession, source: str, target: str) -> int:
@@ -449,5 +502,7 @@ def copy_store(spark: SparkSession, source: str, target: str) -> int:
     rows = scan(spark, source)
     if read_meta(spark, target) is None:
         meta = read_meta(spark, source)
-        return load(rows, target, num_segments=meta.num_segments if meta else SEGMENTS)
+        if meta is None:
+            return load(rows, target)
+        return load(rows, target, num_segments=meta.num_segments, folders=meta.folders)
     return upsert(rows, target)
