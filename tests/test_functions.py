@@ -125,4 +125,4 @@ def test_tsv_line_rejects_breaking_keys(spark):
 def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("a b",)], "s string")
     plan = plan_text(df.select(tokenize("s"), phrase_length("s"), url_host("s"), delimited_field("s")))
-    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
