@@ -3,8 +3,8 @@
 Both operators take column functions first, which Spark compiles into the
 stage like any built-in expression.  Python callables run on Arrow batches
 through ``mapInPandas`` and ``applyInPandas``; a Python reducer always runs
-after a combiner, so the rows of one key that reach a reduce call are at most
-one per input batch, however many rows the key holds.
+after a combiner, so the rows of one key that reach a reduce call stay few
+however many rows the key holds.
 """
 
 from __future__ import annotations
@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 PairFn = Callable[[Column, Column], Column]
 
+# Combined rows handed to one reduce call.
+REDUCE_ROWS = 10_000
+# Partial rows a task holds before it combines them again; the bound doubles
+# when a task holds more distinct keys than that.
+COMBINE_ROWS = 200_000
+
 
 def flat_map(df: DataFrame, fn: PairFn) -> DataFrame:
     """Turn each ``key, value`` row into zero or more pairs.
@@ -50,6 +56,25 @@ def reduce_by_key(df: DataFrame, aggregates: Mapping[str, Callable[[Column], Col
     return df.groupBy("key").agg(*[fn(F.col("value")).alias(name) for name, fn in aggregates.items()])
 
 
+def _combine_all(batches: Iterator[pd.DataFrame], combine: Callable[[pd.DataFrame], pd.DataFrame],
+                 names: list[str]) -> pd.DataFrame | None:
+    """All rows of a task combined to one per key, holding few uncombined rows at a time."""
+    pending: list[pd.DataFrame] = []
+    held, limit = 0, COMBINE_ROWS
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        pending.append(combine(pdf))
+        held += len(pending[-1])
+        if held > limit:
+            pending = [combine(pd.concat(pending, ignore_index=True))]
+            held = len(pending[0])
+            limit = max(limit, 2 * held)
+    if not pending:
+        return None
+    return combine(pd.concat(pending, ignore_index=True))[names]
+
+
 def reduce_by_key_pandas(
     df: DataFrame,
     reduce: Callable[[pd.DataFrame], pd.DataFrame],
@@ -57,19 +82,33 @@ def reduce_by_key_pandas(
     combine: Callable[[pd.DataFrame], pd.DataFrame],
     combine_schema: str,
 ) -> DataFrame:
-    """Group by ``key`` and run Python reduce code, after a Python combiner.
-
-    ``combine(rows)`` gets the rows of one key within one Arrow batch and
-    returns partial rows (``combine_schema``, with ``key``); ``reduce(rows)``
-    gets all partial rows of one key and returns output rows (``schema``).
-    The combiner bounds a reduce call's input by the number of batches, not
-    by the number of rows of the key.
+    """Group by ``key`` and run Python combine and reduce code.
+
+    ``combine(rows)`` gets rows of any keys (``key`` plus the value columns,
+    or earlier partial rows) and returns partial rows, one per key, in
+    ``combine_schema``; it must give the same result however rows are split
+    into calls.  ``reduce(rows)`` gets fully combined rows, exactly one per
+    key and many keys per call, and returns output rows in ``schema``.
+
+    Each task combines its rows before the shuffle, so a key reaches the
+    shuffle as at most one row per task.  After the shuffle on the key, each
+    task combines its rows again, a batch at a time, so a key holding a third
+    of all rows costs its task one partial row per map task and no more
+    memory than any other key.
     """
-
-    def combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                yield pdf.groupby("key", sort=False, group_keys=False, dropna=False).apply(combine)
-
-    partial = df.mapInPandas(combine_batches, combine_schema)
-    return partial.groupBy("key").applyInPandas(reduce, schema)
+    names = [f.strip().split()[0] for f in combine_schema.split(",")]
+
+    def combine_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        combined = _combine_all(batches, combine, names)
+        if combined is not None:
+            yield combined
+
+    def reduce_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        combined = _combine_all(batches, combine, names)
+        if combined is None:
+            return
+        for start in range(0, len(combined), REDUCE_ROWS):
+            yield reduce(combined.iloc[start:start + REDUCE_ROWS].reset_index(drop=True))
+
+    partial = df.mapInPandas(combine_task, combine_schema)
+    return partial.repartition("key").mapInPandas(reduce_task, schema)

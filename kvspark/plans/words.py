@@ -9,13 +9,16 @@ per map task in the shuffle.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvspark.functions.text import tokenize
 from kvspark.operators.aggregate import tokens, word_count
 from kvspark.operators.sketches import approx_distinct, top_k
-from kvspark.operators.userfn import flat_map
+from kvspark.operators.userfn import flat_map, flat_map_pandas, reduce_by_key_pandas
 from kvspark.plans.jobs import SUM, StoreSink, TextSink, run_job, word_mapper
 from kvspark.sources import store as kv
 from kvspark.sources.textio import read_text
@@ -27,6 +30,9 @@ CHOSEN_SEGMENTS = tuple(s for s in range(kv.SEGMENTS) if s % 16 in (0, 5, 10))
 
 TOP_WORDS = 100
 
+# A token for Python user code: the same characters as the column tokenizer.
+TOKEN = re.compile(r"[^ \t\n\r\f]+")
+
 # Word counts over the phrase store, as SQL over a ``phrase_entries`` view.
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS n
@@ -196,3 +202,32 @@ def top_words(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFra
     is taken per partition and merged, so only ``k`` rows per task move.
     """
     return top_k(word_count(_phrases(spark, data_dir)), k)
+
+
+def _split_words(key, value):
+    """User map code: ``(token, 1)`` for every token of a phrase."""
+    for word in TOKEN.findall(value):
+        yield (word, 1)
+
+
+def _add_partial_counts(pairs: pd.DataFrame) -> pd.DataFrame:
+    """User combine code: one ``key, value`` row per word with its summed count."""
+    return pairs.groupby("key", as_index=False, sort=False)["value"].sum()
+
+
+def _word_totals(totals: pd.DataFrame) -> pd.DataFrame:
+    """User reduce code: each word with its total count."""
+    return pd.DataFrame({"word": totals["key"], "n": totals["value"].astype("int64")})
+
+
+def user_code_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, n``: the word count run as Python map, combine and reduce code.
+
+    The same job as :func:`phrase_word_counts`, written the way a user writes
+    a mapper and a reducer in Python.  Spark runs the code on Arrow batches;
+    the combiner sums per task before and after the shuffle, so a frequent
+    word moves as one partial count per task.
+    """
+    pairs = flat_map_pandas(_phrases(spark, data_dir), _split_words, "key string, value bigint")
+    return reduce_by_key_pandas(pairs, _word_totals, "word string, n bigint", _add_partial_counts,
+                                "key string, value bigint")

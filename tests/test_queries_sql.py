@@ -27,6 +27,7 @@ CASES = [
     (words.file_word_count_into_store, words.FILE_WORD_COUNT_UPSERT_SQL),
     (words.phrase_tokens, words.TOKENS_SQL),
     (words.word_key_pairs, words.WORD_KEY_PAIRS_SQL),
+    (words.user_code_word_counts, words.WORD_COUNT_SQL),
     (phrases.phrase_entry_count, phrases.COUNT_ENTRIES_SQL),
     (phrases.phrase_lengths, phrases.PHRASE_LENGTH_SQL),
     (phrases.phrase_histogram, phrases.PHRASE_LENGTH_HISTOGRAM_SQL),

@@ -21,10 +21,12 @@ def test_pandas_reducer_with_combiner_matches_column_reducer(spark):
     by_columns = reduce_by_key(pairs, {"value": lambda v: F.sum(v).cast("bigint"), "n": lambda v: F.count(F.lit(1))})
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"key": [rows["key"].iloc[0]], "value": [rows["value"].sum()], "n": [len(rows)]})
+        n = rows["n"] if "n" in rows else pd.Series(1, index=rows.index)
+        part = rows.assign(n=n).groupby("key", as_index=False, sort=False)
+        return part.agg(value=("value", "sum"), n=("n", "sum"))
 
     def reduce(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"key": [rows["key"].iloc[0]], "value": [rows["value"].sum()], "n": [rows["n"].sum()]})
+        return rows
 
     schema = "key string, value bigint, n bigint"
     by_python = reduce_by_key_pandas(pairs, reduce, schema, combine, schema)
@@ -44,3 +46,18 @@ def test_flat_map_pandas_matches_flat_map(spark):
     by_python = flat_map_pandas(rows, split, "key string, value bigint")
     assert bag(by_python.collect()) == bag(by_columns.collect())
     assert sorted(r.key for r in by_columns.collect()) == ["a", "a", "b", "c", "d"]
+
+
+def test_reduce_sees_each_key_once(spark):
+    pairs = spark.createDataFrame([("hot", 1)] * 5000 + [("cold", 1)] * 7, "key string, value bigint").repartition(12)
+
+    def combine(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.groupby("key", as_index=False, sort=False)["value"].sum()
+
+    def reduce(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.assign(keys_in_call=rows["key"].nunique(), rows_in_call=len(rows))
+
+    got = reduce_by_key_pandas(pairs, reduce, "key string, value bigint, keys_in_call bigint, rows_in_call bigint",
+                               combine, "key string, value bigint").collect()
+    assert {r.key: r.value for r in got} == {"hot": 5000, "cold": 7}
+    assert all(r.keys_in_call == r.rows_in_call for r in got)
