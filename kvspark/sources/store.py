@@ -38,6 +38,11 @@ SEGMENTS = 256
 # Physical folders per store by default: each holds the segments congruent
 # to its number, so rewriting one folder rewrites 1/16 of the store.
 FOLDERS = 16
+# Upserts whose keys fit in this many bytes send the keys to every task and
+# leave untouched rows unshuffled; larger ones join old and new rows by a
+# shuffle on the key.  Each key is counted with a fixed overhead.
+BROADCAST_KEY_BYTES = 64 << 20
+KEY_ROW_BYTES = 32
 _KEY_TYPES = (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 _RESERVED = ("segment", "part")
 
@@ -357,6 +362,8 @@ def upsert(
     summary = staged.agg(
         F.collect_set(F.pmod("segment", F.lit(meta.folders))).alias("folders"),
         F.coalesce(F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)), F.lit(True)).alias("by_hash"),
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.col("key").cast("string"))), F.lit(0)).alias("key_bytes"),
     ).first()
     touched = sorted(summary["folders"])
     if not touched:
@@ -367,7 +374,6 @@ def upsert(
 
     old = _scan_folders(spark, path, meta, touched).withColumn("_old", F.lit(True))
     new = staged.withColumn("_new", F.lit(True))
-    j = old.alias("o").join(new.alias("n"), "key", "full_outer")
     is_new = F.col("n._new").isNotNull()
 
     def o(c: str) -> Column:
@@ -388,21 +394,44 @@ def upsert(
             newer = F.struct(*[x for c in keep_newer for x in (n(c).isNotNull(), n(c))])
             take = is_new & (F.col("o._old").isNull() | (newer > older))
         cols = [F.when(take, n(c)).otherwise(o(c)).alias(c) for c in meta.columns if c != "key"]
-    result = j.select(F.col("key"), *cols, F.coalesce(o("segment"), n("segment")).alias("segment"))
-    _write_folders(result, path, meta)
+    out = [F.col("key"), *cols, F.coalesce(o("segment"), n("segment")).alias("segment")]
+
+    if summary["key_bytes"] + KEY_ROW_BYTES * summary["rows"] <= BROADCAST_KEY_BYTES:
+        # The batch's keys are small enough to send to every task: rows it does
+        # not touch are kept where they are read, and only the old rows of its
+        # keys meet the new rows in a join.
+        keys = F.broadcast(staged.select("key"))
+        kept = old.join(keys, "key", "left_anti").select(*meta.columns, "segment")
+        hits = old.join(keys, "key", "left_semi")
+        changed = hits.alias("o").join(new.alias("n"), "key", "right_outer").select(*out)
+        _write_folders(kept.unionByName(_rebalanced(changed, meta)), path, meta, rebalance=False)
+    else:
+        j = old.alias("o").join(new.alias("n"), "key", "full_outer")
+        _write_folders(j.select(*out), path, meta)
     return len(touched)
 
 
-def _write_folders(df: DataFrame, path: str, meta: StoreMeta, mode: str = "dynamic") -> None:
+def _with_folder(df: DataFrame, meta: StoreMeta) -> DataFrame:
+    return df.withColumn("part", F.pmod("segment", F.lit(meta.folders)).cast("int"))
+
+
+def _rebalanced(df: DataFrame, meta: StoreMeta) -> DataFrame:
+    """Rows grouped into tasks by folder; adaptive execution splits a large folder and merges small ones."""
+    return _with_folder(df, meta).hint("rebalance", "part").drop("part")
+
+
+def _write_folders(df: DataFrame, path: str, meta: StoreMeta, mode: str = "dynamic", rebalance: bool = True) -> None:
     """Replace the folders present in ``df`` and leave all others as they are.
 
-    The rebalance hint lets adaptive execution split a folder that holds a
-    large share of the rows across tasks and merge small ones, so each task
-    writes few files; rows are sorted by segment within each file.
+    With ``rebalance``, rows are first grouped into tasks by folder, so each
+    task writes few files; without it, each task writes its rows as they
+    are, which suits rows read from one folder per task.  Rows are sorted by
+    segment within each file.
     """
+    if rebalance:
+        df = _rebalanced(df, meta)
     (
-        df.withColumn("part", F.pmod("segment", F.lit(meta.folders)).cast("int"))
-        .hint("rebalance", "part")
+        _with_folder(df, meta)
         .sortWithinPartitions("part", "segment")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)

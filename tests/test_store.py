@@ -15,7 +15,15 @@ def _table(store_rows):
     return {r.key: r.value for r in store_rows}
 
 
-def test_upsert_sequence(spark, tmp_root):
+@pytest.fixture(params=["broadcast_keys", "shuffle_both"])
+def join_path(request, monkeypatch):
+    """Run a test once with upserts sending their keys to every task and once with a shuffle join."""
+    if request.param == "shuffle_both":
+        monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 0)
+    return request.param
+
+
+def test_upsert_sequence(spark, tmp_root, join_path):
     path = os.path.join(tmp_root, "s")
     kv.load(spark.createDataFrame([("a", 1), ("b", 2)], "key string, value bigint"), path)
     assert _table(kv.scan(spark, path).collect()) == {"a": 1, "b": 2}
@@ -34,7 +42,7 @@ def test_upsert_sequence(spark, tmp_root):
     assert _table(kv.scan(spark, path).collect()) == {"z": 7}
 
 
-def test_each_key_once_and_in_its_segment(spark, tmp_root):
+def test_each_key_once_and_in_its_segment(spark, tmp_root, join_path):
     path = os.path.join(tmp_root, "s")
     rows = spark.range(500).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
     kv.load(rows, path)
@@ -112,7 +120,7 @@ def test_segment_scan_prunes_folders(spark, tmp_root):
     assert "PushedFilters: [In(segment" in plan
 
 
-def test_given_segments_are_kept_and_existing_keys_stay(spark, tmp_root):
+def test_given_segments_are_kept_and_existing_keys_stay(spark, tmp_root, join_path):
     path = os.path.join(tmp_root, "s")
     rows = spark.createDataFrame([(1, "a", 200), (2, "b", 7)], "key bigint, value string, segment int")
     kv.load(rows, path)
@@ -134,7 +142,7 @@ def test_copy_twice_changes_nothing(spark, tmp_root):
     assert bag(kv.scan(spark, dst).collect()) == first == bag(kv.scan(spark, src).collect())
 
 
-def test_keep_newer_ignores_late_and_repeated_writes(spark, tmp_root):
+def test_keep_newer_ignores_late_and_repeated_writes(spark, tmp_root, join_path):
     path = os.path.join(tmp_root, "s")
     kv.create_store(spark, path, "key string, value bigint, t bigint")
     kv.upsert(spark.createDataFrame([("a", 1, 10), ("b", 2, None)], "key string, value bigint, t bigint"), path)
@@ -143,7 +151,7 @@ def test_keep_newer_ignores_late_and_repeated_writes(spark, tmp_root):
     assert _table(kv.scan(spark, path).collect()) == {"a": 1, "b": 3}
 
 
-def test_merge_adds_counts(spark, tmp_root):
+def test_merge_adds_counts(spark, tmp_root, join_path):
     path = os.path.join(tmp_root, "s")
     kv.create_store(spark, path, "key string, value bigint")
 
@@ -160,3 +168,23 @@ def test_missing_store_is_an_error(spark, tmp_root):
         kv.upsert(spark.createDataFrame([("a", 1)], "key string, value bigint"), os.path.join(tmp_root, "none"))
     with pytest.raises(FileNotFoundError):
         kv.clear(spark, os.path.join(tmp_root, "none"))
+
+
+def test_small_upsert_leaves_untouched_rows_unshuffled(spark, tmp_root, monkeypatch):
+    path = os.path.join(tmp_root, "s")
+    kv.load(spark.range(300).select(F.col("id").alias("key"), F.col("id").alias("value")), path)
+    plans = []
+    write = kv._write_folders
+
+    def spy(df, *args, **kwargs):
+        plans.append(plan_text(df))
+        return write(df, *args, **kwargs)
+
+    monkeypatch.setattr(kv, "_write_folders", spy)
+    kv.upsert(spark.createDataFrame([(5, 50), (1000, 1)], "key bigint, value bigint"), path)
+    assert "BroadcastHashJoin" in plans[0] and "LeftAnti" in plans[0]
+    assert _table(kv.scan(spark, path).collect()) == {**{i: i for i in range(300)}, 5: 50, 1000: 1}
+    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 0)
+    kv.upsert(spark.createDataFrame([(6, 60)], "key bigint, value bigint"), path)
+    assert "FullOuter" in plans[1] and "LeftAnti" not in plans[1]
+    assert _table(kv.scan(spark, path).collect())[6] == 60
