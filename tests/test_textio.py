@@ -88,14 +88,14 @@ def test_sorted_output(spark, tmp_root, num_files):
     df = spark.createDataFrame(ODD_KEYS + [("b", 9), ("B", 10), ("aa", 11)], "key string, value bigint")
     out = os.path.join(tmp_root, "sorted")
     write_sorted(df, out, num_files)
-    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    files = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(files) <= num_files
     seen = []
     for f in files:
         with open(os.path.join(out, f), encoding="utf-8", newline="\n") as fh:
-            keys = [line.rstrip("\n").split("\t")[0] for line in fh if line != ""]
-        assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
-        seen += keys
-    assert sorted(seen) == sorted(k for k, _ in ODD_KEYS + [("b", 9), ("B", 10), ("aa", 11)])
+            seen += [line.rstrip("\n").split("\t")[0] for line in fh if line != ""]
+    want = sorted((k for k, _ in ODD_KEYS + [("b", 9), ("B", 10), ("aa", 11)]), key=lambda k: k.encode("utf-8"))
+    assert seen == want
 
 
 def test_dump_writes_json_without_null_fields(spark, tmp_root):
