@@ -160,3 +160,30 @@ def test_word_count_job_matches_python(spark, tmp_root):
         for w in p.split():
             want[w] = want.get(w, 0) + 1
     assert {r.key: r.value for r in kv.scan(spark, out).collect()} == want
+
+
+def test_failed_task_attempt_is_retried_and_counts_stay_exact(spark, tmp_root):
+    """The first attempt of one task fails after emitting rows; its retry must not count them twice."""
+    from pyspark import TaskContext
+
+    marker = os.path.join(tmp_root, "failed-once")
+    cats = ["streaming", "software", "government"]
+    rows = spark.range(3_000).select(
+        F.col("id").alias("key"),
+        F.struct(F.element_at(F.array(*[F.lit(c) for c in cats]), (F.col("id") % 3 + 1).cast("int")).alias("category"))
+        .alias("value"),
+    ).repartition(4)
+
+    def fail_first_attempt(batches):
+        ctx = TaskContext.get()
+        for pdf in batches:
+            yield pdf
+            if ctx.partitionId() == 0 and not os.path.exists(marker):
+                open(marker, "w").close()
+                raise RuntimeError("failure made up for the test")
+
+    flaky = rows.mapInPandas(fail_first_attempt, rows.schema)
+    out = os.path.join(tmp_root, "store")
+    run_job(flaky, category_mapper(record_category), SUM, StoreSink(out), write_converter=COUNT_RECORD)
+    assert os.path.exists(marker)
+    assert _store_counts(spark, out) == {c: 1_000 for c in cats}
