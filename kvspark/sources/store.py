@@ -526,12 +526,25 @@ def copy_store(spark: SparkSession, source: str, target: str) -> int:
     """Copy every entry of ``source``, a store or a keyed table, into ``target``.
 
     Keys keep their segments.  The target is created with the source schema
-    when missing; copying again changes nothing.
+    when missing; copying again changes nothing.  A store copied into a new
+    store is a map-only job: its keys are unique already and each scan task
+    reads one folder, so rows are written as they are read.
     """
     rows = scan(spark, source)
-    if read_meta(spark, target) is None:
-        meta = read_meta(spark, source)
-        if meta is None:
-            return load(rows, target)
-        return load(rows, target, num_segments=meta.num_segments, folders=meta.folders)
-    return upsert(rows, target)
+    if read_meta(spark, target) is not None:
+        return upsert(rows, target)
+    meta = read_meta(spark, source)
+    if meta is None:
+        return load(rows, target)
+    create_store(spark, target, meta.schema, meta.num_segments, meta.folders)
+    if not meta.by_hash:
+        _write_meta(spark, target, meta)
+    _write_folders(rows, target, meta, rebalance=False)
+    return len(_folders_present(spark, source))
+
+
+def _folders_present(spark: SparkSession, path: str) -> list[int]:
+    """Folder numbers holding data files, from the file listing alone."""
+    meta = _require_meta(spark, path)
+    files = _read_data(spark, path, meta).inputFiles()
+    return sorted({int(f.split("/part=")[1].split("/")[0]) for f in files if "/part=" in f})

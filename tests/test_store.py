@@ -188,3 +188,25 @@ def test_small_upsert_leaves_untouched_rows_unshuffled(spark, tmp_root, monkeypa
     kv.upsert(spark.createDataFrame([(6, 60)], "key bigint, value bigint"), path)
     assert "FullOuter" in plans[1] and "LeftAnti" not in plans[1]
     assert _table(kv.scan(spark, path).collect())[6] == 60
+
+
+def test_store_copy_is_map_only_and_keeps_given_segments(spark, tmp_root, monkeypatch):
+    src = os.path.join(tmp_root, "a")
+    dst = os.path.join(tmp_root, "b")
+    rows = spark.range(120).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"),
+                                   (F.col("id") % 7).cast("int").alias("segment"))
+    kv.load(rows, src)
+    plans = []
+    write = kv._write_folders
+
+    def spy(df, *args, **kwargs):
+        plans.append(plan_text(df))
+        return write(df, *args, **kwargs)
+
+    monkeypatch.setattr(kv, "_write_folders", spy)
+    assert kv.copy_store(spark, src, dst) == 7
+    assert "Exchange" not in plans[0]
+    assert bag(kv.scan(spark, dst).collect()) == bag(kv.scan(spark, src).collect())
+    assert kv.read_meta(spark, dst).by_hash is False
+    kv.upsert(spark.createDataFrame([(3, 0)], "key bigint, value bigint"), dst)
+    assert kv.scan(spark, dst).where("key = 3").select("segment").first()[0] == 3
