@@ -85,6 +85,11 @@ FROM (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM ts
 WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
 """
 
+# The cleared page store: no entries, with the page columns.
+KV_CLEAR_SQL = """
+SELECT key, value FROM web_page_entries WHERE false
+"""
+
 # Web page entries as key<TAB>JSON lines.
 KV_DUMP_SQL = r"""
 SELECT CAST(key AS VARCHAR) || chr(9) || '{' || concat_ws(',',

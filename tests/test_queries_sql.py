@@ -55,6 +55,7 @@ CASES = [
     (stores.key_sums, stores.REDUCE_BY_KEY_SQL),
     (stores.copy_page_store, stores.TABLE_COPY_SQL),
     (stores.dump_page_store, stores.KV_DUMP_SQL),
+    (stores.clear_page_store, stores.KV_CLEAR_SQL),
     (stores.tally_to_text, stores.TSV_PAIRS_SQL),
     (stores.tally_round_trip, stores.TSV_ROUND_TRIP_SQL),
     (stores.tsv_pairs, stores.READ_TSV_PAIRS_SQL),
