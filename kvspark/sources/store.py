@@ -314,6 +314,34 @@ def last_write_wins(df: DataFrame, order_by: Sequence[Column | str], key: str =
     return picked.select(key, "_row.*")
 
 
+def _summarize(staged: DataFrame, meta: StoreMeta):
+    """One pass over staged rows: folders touched, whether all rows sit in their hash segment, rows and key bytes."""
+    return staged.agg(
+        F.collect_set(F.pmod("segment", F.lit(meta.folders))).alias("folders"),
+        F.coalesce(F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)), F.lit(True)).alias("by_hash"),
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.col("key").cast("string"))), F.lit(0)).alias("key_bytes"),
+    ).first()
+
+
+def _keys_fit_broadcast(summary) -> bool:
+    return summary["key_bytes"] + KEY_ROW_BYTES * summary["rows"] <= BROADCAST_KEY_BYTES
+
+
+def _place_existing_keys(spark: SparkSession, path: str, staged: DataFrame, meta: StoreMeta, small: bool) -> DataFrame:
+    """Staged rows with each key the store already holds moved to the segment holding it.
+
+    With ``small``, the batch's keys go to every task and the store is read
+    as key and segment columns without a shuffle; otherwise both sides are
+    shuffled on the key.
+    """
+    stored = scan(spark, path).select("key", F.col("segment").alias("_stored"))
+    if small:
+        stored = stored.join(F.broadcast(staged.select("key")), "key", "left_semi")
+    placed = staged.join(stored, "key", "left").select(*meta.columns, F.coalesce("_stored", "segment").alias("segment"))
+    return stage(placed, "upsert")
+
+
 MergeFn = Callable[[Callable[[str], Column], Callable[[str], Column]], dict[str, Column]]
 
 
@@ -353,18 +381,11 @@ def upsert(
         rows = unique_by_key(rows)
     if not given_segments:
         rows = rows.withColumn("segment", segment_of("key", meta.num_segments))
-    if given_segments or not meta.by_hash:
-        stored = scan(spark, path).select("key", F.col("segment").alias("_stored"))
-        rows = rows.join(stored, "key", "left").select(
-            *meta.columns, F.coalesce("_stored", "segment").alias("segment")
-        )
     staged = stage(rows.select(*meta.columns, "segment"), "upsert")
-    summary = staged.agg(
-        F.collect_set(F.pmod("segment", F.lit(meta.folders))).alias("folders"),
-        F.coalesce(F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)), F.lit(True)).alias("by_hash"),
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length(F.col("key").cast("string"))), F.lit(0)).alias("key_bytes"),
-    ).first()
+    summary = _summarize(staged, meta)
+    if (given_segments or not meta.by_hash) and summary["rows"]:
+        staged = _place_existing_keys(spark, path, staged, meta, _keys_fit_broadcast(summary))
+        summary = _summarize(staged, meta)
     touched = sorted(summary["folders"])
     if not touched:
         return 0
@@ -396,7 +417,7 @@ def upsert(
         cols = [F.when(take, n(c)).otherwise(o(c)).alias(c) for c in meta.columns if c != "key"]
     out = [F.col("key"), *cols, F.coalesce(o("segment"), n("segment")).alias("segment")]
 
-    if summary["key_bytes"] + KEY_ROW_BYTES * summary["rows"] <= BROADCAST_KEY_BYTES:
+    if _keys_fit_broadcast(summary):
         # The batch's keys are small enough to send to every task: rows it does
         # not touch are kept where they are read, and only the old rows of its
         # keys meet the new rows in a join.

@@ -210,3 +210,25 @@ def test_store_copy_is_map_only_and_keeps_given_segments(spark, tmp_root, monkey
     assert kv.read_meta(spark, dst).by_hash is False
     kv.upsert(spark.createDataFrame([(3, 0)], "key bigint, value bigint"), dst)
     assert kv.scan(spark, dst).where("key = 3").select("segment").first()[0] == 3
+
+
+def test_small_upsert_finds_existing_segments_without_shuffling_the_store(spark, tmp_root, monkeypatch):
+    path = os.path.join(tmp_root, "s")
+    rows = spark.range(200).select(F.col("id").alias("key"), F.col("id").alias("value"),
+                                   (F.col("id") % 5).cast("int").alias("segment"))
+    kv.load(rows, path)
+    assert kv.read_meta(spark, path).by_hash is False
+    plans = []
+    stage = kv.stage
+
+    def spy(df, *args, **kwargs):
+        plans.append(plan_text(df))
+        return stage(df, *args, **kwargs)
+
+    monkeypatch.setattr(kv, "stage", spy)
+    kv.upsert(spark.createDataFrame([(7, 70), (900, 9)], "key bigint, value bigint"), path)
+    lookup = plans[1]
+    assert "BroadcastHashJoin" in lookup and "LeftSemi" in lookup
+    got = {r.key: (r.value, r.segment) for r in kv.scan(spark, path).collect()}
+    assert got[7] == (70, 2)
+    assert got[900][0] == 9 and len(got) == 201
