@@ -1,7 +1,7 @@
 """The category counter over six web pages, for every pairing of source and sink.
 
-The pages and their expected counts (streaming 1, software 2, government 3)
-are the classic fixture of the map and reduce connector this library serves.
+Six pages with expected counts streaming 1, software 2 and government 3,
+run through every pairing of store or text source with store or text sink.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from kvspark.plans.jobs import (
 from kvspark.sources import store as kv
 from kvspark.sources.textio import read_tsv, write_lines
 
+# Six made-up pages: one streaming, two software and three government sites.
 PAGES = [
-    (1, "http://www.jboss.org", "software", 1000),
-    (2, "http://www.netflix.com", "streaming", 100),
+    (1, "http://www.compiler-tools.org", "software", 1000),
+    (2, "http://www.video-stream.example", "streaming", 100),
     (3, "http://www.cia.gov", "government", 1000),
     (4, "http://www.gov.uk", "government", 1),
     (5, "http://www.fbi.gov", "government", 1000),
-    (6, "http://www.scala-lang.org", "software", 1000),
+    (6, "http://www.build-system.org", "software", 1000),
 ]
 COUNTS = {"streaming": 1, "software": 2, "government": 3}
 PAGE_SCHEMA = "key bigint, value struct<address:string,category:string,access_count:bigint>"
