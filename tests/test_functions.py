@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from kvspark.functions import (
     delimited_field,
@@ -126,3 +128,38 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("a b",)], "s string")
     plan = plan_text(df.select(tokenize("s"), phrase_length("s"), url_host("s"), delimited_field("s")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+# Characters that decide token and word boundaries, and some that must not.
+_ALPHABET = [" ", "\t", "\n", "\r", "\f", "\x0b", "\xa0", "a", "B", "é", "中", ",", "|", "\U0001f600"]
+
+
+def _tokens_by_rule(s: str) -> list[str]:
+    """Maximal runs of characters other than space, tab, LF, CR and form feed."""
+    out, cur = [], ""
+    for ch in s:
+        if ch in " \t\n\r\f":
+            if cur:
+                out.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    return out + ([cur] if cur else [])
+
+
+def _words_by_rule(s: str) -> int:
+    """Pieces between single spaces with trailing empty pieces dropped; a string without a space is one piece."""
+    if " " not in s:
+        return 1
+    pieces = s.split(" ")
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return len(pieces)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=st.sampled_from(_ALPHABET), max_size=12), min_size=1, max_size=60))
+def test_tokens_and_lengths_follow_their_rules(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r.i: (list(r.t), r.n) for r in df.select("i", tokenize("s").alias("t"), phrase_length("s").alias("n")).collect()}
+    assert got == {i: (_tokens_by_rule(t), _words_by_rule(t)) for i, t in enumerate(texts)}
