@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kvspark.sources import store as kv
@@ -232,3 +235,30 @@ def test_small_upsert_finds_existing_segments_without_shuffling_the_store(spark,
     got = {r.key: (r.value, r.segment) for r in kv.scan(spark, path).collect()}
     assert got[7] == (70, 2)
     assert got[900][0] == 9 and len(got) == 201
+
+
+# Keys that differ only in case, trailing blanks or Unicode composition stay distinct.
+_KEYS = ["", "a", "a ", "A", "\u00e9", "e\u0301", "\u4e2d", "b"]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    batches=st.lists(
+        st.lists(st.tuples(st.sampled_from(_KEYS), st.integers(-5, 5)), min_size=0, max_size=12),
+        min_size=1, max_size=3,
+    ),
+    broadcast=st.booleans(),
+)
+def test_upserts_match_a_dictionary(spark, tmp_root, monkeypatch, batches, broadcast):
+    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 64 << 20 if broadcast else 0)
+    path = os.path.join(tmp_root, f"s-{uuid.uuid4().hex}")
+    kv.create_store(spark, path, "key string, value bigint")
+    model: dict[str, int] = {}
+    for batch in batches:
+        rows = [(k, v, seq) for seq, (k, v) in enumerate(batch)]
+        kv.upsert(spark.createDataFrame(rows, "key string, value bigint, seq int"), path, order_by=["seq"])
+        for k, v, _ in rows:
+            model[k] = v
+    got = kv.scan(spark, path).collect()
+    assert len(got) == len({r.key for r in got})
+    assert _table(got) == model
