@@ -1,11 +1,10 @@
 """Text sources and sinks: line files, ``key<TAB>value`` part files and numbered lines.
 
 Lines are read with Spark's text source, which splits large files across
-tasks.  Numbering lines in file order never funnels rows through one task:
-rows are range-partitioned on the order, each partition is staged with its
-partition id and a local row id, and a prefix sum over the (at most
-``spark.sql.shuffle.partitions``) partition counts gives every partition its
-first number.
+tasks.  Numbering never funnels rows through one task: lines of text files
+are numbered from per-split counts without a shuffle, and rows of a table are
+range-partitioned on their order, staged, and numbered from a prefix sum over
+the (at most ``spark.sql.shuffle.partitions``) partition counts.
 """
 
 from __future__ import annotations
@@ -20,6 +19,10 @@ from kvspark.functions.text import is_decimal_long, split_fields, tsv_line
 from kvspark.sources.store import scan
 from kvspark.workspace import stage
 
+# Input splits up to which per-split line numbers are broadcast: a row per
+# split of about 200 bytes keeps the broadcast under 200 MB.
+SPLITS_BROADCAST = 1_000_000
+
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Lines of text files as ``file, block, pos, line``, blank lines included.
@@ -150,6 +153,26 @@ def write_sorted(df: DataFrame, path: str, num_files: int = 1, key: str = "key",
 
 
 def read_numbered_lines(spark: SparkSession, path: str | Sequence[str], name: str = "pos") -> DataFrame:
-    """Lines of the files under ``path`` with their number from 1, in file-name then file order."""
-    lines = read_lines(spark, path).withColumnRenamed("pos", "_in_block")
-    return number_rows(lines, ["file", "block", "_in_block"], name).drop("block", "_in_block")
+    """Lines of the files under ``path`` with their number from 1, in file-name then file order.
+
+    No line is shuffled.  Each input split is read by one task, in order,
+    so a line's place in its split is its row id less the split's first row
+    id.  One pass counts the lines of every split; a prefix sum over those
+    counts, one row per split, gives each split its first number and is
+    joined back, by broadcast when it has at most ``SPLITS_BROADCAST`` rows.
+    """
+    lines = read_lines(spark, path)
+    per_split = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_cnt"), F.min("pos").alias("_first"))
+    in_order = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stage(
+        per_split.select("file", "block", "_first", F.coalesce(F.sum("_cnt").over(in_order), F.lit(0)).alias("_start")),
+        "split-starts",
+    )
+    if starts.count() <= SPLITS_BROADCAST:
+        starts = F.broadcast(starts)
+    numbered = lines.join(starts, ["file", "block"])
+    return numbered.select(
+        "file",
+        (F.col("_start") + F.col("pos") - F.col("_first") + 1).cast("bigint").alias(name),
+        "line",
+    )

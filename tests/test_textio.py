@@ -19,7 +19,7 @@ from kvspark.sources.textio import (
     write_tsv,
 )
 from kvspark.plans.stores import load_line_files
-from tests.helpers import bag
+from tests.helpers import bag, plan_text
 
 ODD_KEYS = [("", 1), ("a b", 2), ("x ", 3), ("X", 4), ("é", 5), ("中", 6), ("\x0b", 7), ("a\xa0", 8)]
 
@@ -111,3 +111,28 @@ def test_dump_writes_json_without_null_fields(spark, tmp_root):
         "2\t{}",
         '3\t{"address":"t\\tb\\\\é/","category":"c"}',
     ])
+
+
+def test_numbering_shuffles_no_line_and_joins_the_same_without_broadcast(spark, tmp_root, monkeypatch):
+    import kvspark.sources.textio as textio
+
+    src = os.path.join(tmp_root, "src")
+    os.makedirs(src)
+    want = []
+    for name in ("b.txt", "a.txt", "c.txt"):
+        lines = [f"{name} {i}" for i in range(700)] + ["", "tail"]
+        with open(os.path.join(src, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    for name in ("a.txt", "b.txt", "c.txt"):
+        want += [f"{name} {i}" for i in range(700)] + ["", "tail"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        broadcast = read_numbered_lines(spark, src, "n")
+        plan = plan_text(broadcast)
+        by_broadcast = [(r.n, r.line) for r in broadcast.collect()]
+        monkeypatch.setattr(textio, "SPLITS_BROADCAST", 0)
+        by_join = [(r.n, r.line) for r in read_numbered_lines(spark, src, "n").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(by_broadcast) == sorted(by_join) == list(enumerate(want, start=1))
