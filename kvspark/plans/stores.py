@@ -121,6 +121,9 @@ FROM grid LEFT JOIN counts ON grid.store = counts.store AND grid.segment = count
 # The page store copied into a new store.
 TABLE_COPY_SQL = "SELECT key, value, segment FROM web_page_entries"
 
+# The page entries of the chosen segments, with their segments.
+SEGMENT_COPY_SQL = "SELECT key, value, segment FROM web_page_entries WHERE segment % 16 IN (0, 5, 10)"
+
 # Numbered phrase lines upserted over the phrase store.
 LOAD_NUMBERED_LINES_SQL = """
 WITH lines AS (SELECT row_number() OVER (ORDER BY encode(file), "offset") AS key, line AS value FROM phrase_lines)
@@ -198,6 +201,18 @@ def copy_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return kv.scan(spark, store).select("key", "value", "segment")
 
 
+def copy_page_segments(spark: SparkSession, data_dir: str, segments: Sequence[int] = CHOSEN_SEGMENTS) -> DataFrame:
+    """Load the page store, then copy only the chosen segments into a new store, keeping their segments.
+
+    The second copy reads only the folders holding those segments and writes
+    rows as it reads them, with no shuffle.
+    """
+    work = new_dir(spark, "segment-copy")
+    kv.copy_store(spark, _table_path(data_dir, "web_page_entries"), f"{work}/pages")
+    kv.copy_store(spark, f"{work}/pages", f"{work}/chosen", segments)
+    return kv.scan(spark, f"{work}/chosen").select("key", "value", "segment")
+
+
 def dump_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every page entry as ``key<TAB>JSON`` part files and read the lines back."""
     out = new_dir(spark, "page-dump")

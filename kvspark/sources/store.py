@@ -543,15 +543,16 @@ def clear(spark: SparkSession, path: str) -> None:
         _write_meta(spark, path, replace(meta, by_hash=True))
 
 
-def copy_store(spark: SparkSession, source: str, target: str) -> int:
+def copy_store(spark: SparkSession, source: str, target: str, segments: Iterable[int] | None = None) -> int:
     """Copy every entry of ``source``, a store or a keyed table, into ``target``.
 
-    Keys keep their segments.  The target is created with the source schema
-    when missing; copying again changes nothing.  A store copied into a new
-    store is a map-only job: its keys are unique already and each scan task
-    reads one folder, so rows are written as they are read.
+    With ``segments``, only the entries of those segments are copied.  Keys
+    keep their segments.  The target is created with the source schema when
+    missing; copying again changes nothing.  A store copied into a new store
+    is a map-only job: its keys are unique already and each scan task reads
+    one folder, so rows are written as they are read.
     """
-    rows = scan(spark, source)
+    rows = scan(spark, source, segments)
     if read_meta(spark, target) is not None:
         return upsert(rows, target)
     meta = read_meta(spark, source)
@@ -561,7 +562,7 @@ def copy_store(spark: SparkSession, source: str, target: str) -> int:
     if not meta.by_hash:
         _write_meta(spark, target, meta)
     _write_folders(rows, target, meta, rebalance=False)
-    return len(_folders_present(spark, source))
+    return len(_folders_present(spark, target))
 
 
 def _folders_present(spark: SparkSession, path: str) -> list[int]:

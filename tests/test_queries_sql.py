@@ -54,6 +54,7 @@ CASES = [
     (stores.final_attempt_writes, stores.COMMITTED_WRITES_SQL),
     (stores.key_sums, stores.REDUCE_BY_KEY_SQL),
     (stores.copy_page_store, stores.TABLE_COPY_SQL),
+    (stores.copy_page_segments, stores.SEGMENT_COPY_SQL),
     (stores.dump_page_store, stores.KV_DUMP_SQL),
     (stores.clear_page_store, stores.KV_CLEAR_SQL),
     (stores.tally_to_text, stores.TSV_PAIRS_SQL),
