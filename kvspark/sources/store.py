@@ -38,9 +38,12 @@ SEGMENTS = 256
 # Physical folders per store by default: each holds the segments congruent
 # to its number, so rewriting one folder rewrites 1/16 of the store.
 FOLDERS = 16
-# Upserts whose keys fit in this many bytes send the keys to every task and
-# leave untouched rows unshuffled; larger ones join old and new rows by a
-# shuffle on the key.  Each key is counted with a fixed overhead.
+# Upserts whose rows fit in BROADCAST_ROW_BYTES send the whole batch to every
+# task and read the touched folders once; those whose keys fit in
+# BROADCAST_KEY_BYTES send the keys and leave untouched rows unshuffled;
+# larger ones join old and new rows by a shuffle on the key.  Each row is
+# counted with a fixed overhead.
+BROADCAST_ROW_BYTES = 64 << 20
 BROADCAST_KEY_BYTES = 64 << 20
 KEY_ROW_BYTES = 32
 _KEY_TYPES = (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)
@@ -314,13 +317,31 @@ def last_write_wins(df: DataFrame, order_by: Sequence[Column | str], key: str =
     return picked.select(key, "_row.*")
 
 
+def _value_bytes(c: Column, dtype: T.DataType) -> Column:
+    """About how many bytes a value takes: string and binary lengths, fixed widths, nested fields summed."""
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    if isinstance(dtype, T.StructType):
+        total = F.lit(0)
+        for f in dtype.fields:
+            total = total + _value_bytes(c.getField(f.name), f.dataType)
+        return total
+    if isinstance(dtype, (T.ArrayType, T.MapType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
+    return F.lit(8)
+
+
 def _summarize(staged: DataFrame, meta: StoreMeta):
-    """One pass over staged rows: folders touched, whether all rows sit in their hash segment, rows and key bytes."""
+    """One pass over staged rows: folders touched, whether all rows sit in their hash segment, rows, key and row bytes."""
+    row_bytes = F.lit(0)
+    for f in meta.schema.fields:
+        row_bytes = row_bytes + _value_bytes(F.col(f.name), f.dataType)
     return staged.agg(
         F.collect_set(F.pmod("segment", F.lit(meta.folders))).alias("folders"),
         F.coalesce(F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)), F.lit(True)).alias("by_hash"),
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(F.octet_length(F.col("key").cast("string"))), F.lit(0)).alias("key_bytes"),
+        F.coalesce(F.sum(row_bytes), F.lit(0)).alias("row_bytes"),
     ).first()
 
 
@@ -328,6 +349,10 @@ def _keys_fit_broadcast(summary) -> bool:
     return summary["key_bytes"] + KEY_ROW_BYTES * summary["rows"] <= BROADCAST_KEY_BYTES
 
 
+def _rows_fit_broadcast(summary) -> bool:
+    return summary["row_bytes"] + KEY_ROW_BYTES * summary["rows"] <= BROADCAST_ROW_BYTES
+
+
 def _place_existing_keys(spark: SparkSession, path: str, staged: DataFrame, meta: StoreMeta, small: bool) -> DataFrame:
     """Staged rows with each key the store already holds moved to the segment holding it.
 
@@ -417,10 +442,20 @@ def upsert(
         cols = [F.when(take, n(c)).otherwise(o(c)).alias(c) for c in meta.columns if c != "key"]
     out = [F.col("key"), *cols, F.coalesce(o("segment"), n("segment")).alias("segment")]
 
-    if _keys_fit_broadcast(summary):
-        # The batch's keys are small enough to send to every task: rows it does
-        # not touch are kept where they are read, and only the old rows of its
-        # keys meet the new rows in a join.
+    if _rows_fit_broadcast(summary):
+        # The whole batch goes to every task.  One scan of the touched folders
+        # gives each old row its new value; the batch's keys not yet stored
+        # come from a scan of the key column alone, and join an empty old side
+        # so that the same column expressions apply.
+        updated = old.alias("o").join(F.broadcast(new).alias("n"), "key", "left_outer").select(*out)
+        stored_keys = old.select("key").join(F.broadcast(staged.select("key")), "key", "left_semi")
+        fresh = new.join(stored_keys, "key", "left_anti")
+        inserted = fresh.alias("n").join(old.where(F.lit(False)).alias("o"), "key", "left_outer").select(*out)
+        _write_folders(updated.unionByName(_rebalanced(inserted, meta)), path, meta, rebalance=False)
+    elif _keys_fit_broadcast(summary):
+        # The batch's keys go to every task: rows it does not touch are kept
+        # where they are read, and only the old rows of its keys meet the new
+        # rows in a join.
         keys = F.broadcast(staged.select("key"))
         kept = old.join(keys, "key", "left_anti").select(*meta.columns, "segment")
         hits = old.join(keys, "key", "left_semi")

@@ -18,9 +18,11 @@ def _table(store_rows):
     return {r.key: r.value for r in store_rows}
 
 
-@pytest.fixture(params=["broadcast_keys", "shuffle_both"])
+@pytest.fixture(params=["broadcast_rows", "broadcast_keys", "shuffle_both"])
 def join_path(request, monkeypatch):
-    """Run a test once with upserts sending their keys to every task and once with a shuffle join."""
+    """Run a test once per way an upsert can join: sending the batch, sending its keys, or shuffling both sides."""
+    if request.param != "broadcast_rows":
+        monkeypatch.setattr(kv, "BROADCAST_ROW_BYTES", 0)
     if request.param == "shuffle_both":
         monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 0)
     return request.param
@@ -185,12 +187,18 @@ def test_small_upsert_leaves_untouched_rows_unshuffled(spark, tmp_root, monkeypa
 
     monkeypatch.setattr(kv, "_write_folders", spy)
     kv.upsert(spark.createDataFrame([(5, 50), (1000, 1)], "key bigint, value bigint"), path)
-    assert "BroadcastHashJoin" in plans[0] and "LeftAnti" in plans[0]
+    assert "BroadcastHashJoin" in plans[0] and "LeftOuter" in plans[0] and "FullOuter" not in plans[0]
+    store_scans = [b for b in plans[0].split("\n\n") if "Scan parquet" in b and f"{path}/data]" in b]
+    assert len(store_scans) == 2 and sum("ReadSchema: struct<key:bigint>" in b for b in store_scans) == 1
     assert _table(kv.scan(spark, path).collect()) == {**{i: i for i in range(300)}, 5: 50, 1000: 1}
-    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(kv, "BROADCAST_ROW_BYTES", 0)
     kv.upsert(spark.createDataFrame([(6, 60)], "key bigint, value bigint"), path)
-    assert "FullOuter" in plans[1] and "LeftAnti" not in plans[1]
-    assert _table(kv.scan(spark, path).collect())[6] == 60
+    assert "BroadcastHashJoin" in plans[1] and "LeftAnti" in plans[1] and "FullOuter" not in plans[1]
+    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 0)
+    kv.upsert(spark.createDataFrame([(7, 70)], "key bigint, value bigint"), path)
+    assert "FullOuter" in plans[2] and "LeftAnti" not in plans[2]
+    got = _table(kv.scan(spark, path).collect())
+    assert got[6] == 60 and got[7] == 70 and len(got) == 301
 
 
 def test_store_copy_is_map_only_and_keeps_given_segments(spark, tmp_root, monkeypatch):
@@ -241,16 +249,17 @@ def test_small_upsert_finds_existing_segments_without_shuffling_the_store(spark,
 _KEYS = ["", "a", "a ", "A", "\u00e9", "e\u0301", "\u4e2d", "b"]
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     batches=st.lists(
         st.lists(st.tuples(st.sampled_from(_KEYS), st.integers(-5, 5)), min_size=0, max_size=12),
         min_size=1, max_size=3,
     ),
-    broadcast=st.booleans(),
+    send=st.sampled_from(["rows", "keys", "nothing"]),
 )
-def test_upserts_match_a_dictionary(spark, tmp_root, monkeypatch, batches, broadcast):
-    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 64 << 20 if broadcast else 0)
+def test_upserts_match_a_dictionary(spark, tmp_root, monkeypatch, batches, send):
+    monkeypatch.setattr(kv, "BROADCAST_ROW_BYTES", 64 << 20 if send == "rows" else 0)
+    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 64 << 20 if send != "nothing" else 0)
     path = os.path.join(tmp_root, f"s-{uuid.uuid4().hex}")
     kv.create_store(spark, path, "key string, value bigint")
     model: dict[str, int] = {}
