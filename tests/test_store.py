@@ -271,3 +271,16 @@ def test_upserts_match_a_dictionary(spark, tmp_root, monkeypatch, batches, send)
     got = kv.scan(spark, path).collect()
     assert len(got) == len({r.key for r in got})
     assert _table(got) == model
+
+
+def test_batch_size_estimate_counts_strings_and_nested_fields(spark, tmp_root):
+    path = os.path.join(tmp_root, "s")
+    meta = kv.create_store(spark, path, "key string, value struct<name:string,n:bigint,tags:array<string>>")
+    rows = spark.createDataFrame(
+        [("ab", ("xyz", 1, ["p", "q"])), ("é", (None, None, None))],
+        "key string, value struct<name:string,n:bigint,tags:array<string>>",
+    ).withColumn("segment", kv.segment_of("key"))
+    got = kv._summarize(rows, meta)
+    # key bytes 2 + 2; row bytes: "ab" 2 + "xyz" 3 + n 8 + '["p","q"]' 9, then "é" 2 + n 8
+    assert got["rows"] == 2 and got["key_bytes"] == 4
+    assert got["row_bytes"] == 2 + 3 + 8 + 9 + 2 + 8
