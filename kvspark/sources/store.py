@@ -597,11 +597,10 @@ def copy_store(spark: SparkSession, source: str, target: str, segments: Iterable
     if not meta.by_hash:
         _write_meta(spark, target, meta)
     _write_folders(rows, target, meta, rebalance=False)
-    return len(_folders_present(spark, target))
+    return _folders_present(spark, target)
 
 
-def _folders_present(spark: SparkSession, path: str) -> list[int]:
-    """Folder numbers holding data files, from the file listing alone."""
+def _folders_present(spark: SparkSession, path: str) -> int:
+    """How many folders hold rows; only the folder column is read, so the scan reads file footers alone."""
     meta = _require_meta(spark, path)
-    files = _read_data(spark, path, meta).inputFiles()
-    return sorted({int(f.split("/part=")[1].split("/")[0]) for f in files if "/part=" in f})
+    return _read_data(spark, path, meta).select("part").distinct().count()
\ No newline at end of file
