@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kvspark.llm import textarrays as ta
 from kvspark.workspace import read_table
 
-WINDOW, STEP = 32, 16
+WINDOW, STEP = 32, 24
 STATE, INPUT, CHARACTERS = 8, 8, 1024
 #: The labelled texts of either label that are used for training, at most.
 SAMPLE_TEXTS = 1500
