@@ -110,8 +110,8 @@ def is_decimal_long(s: Column | str) -> Column:
 
 
 def tsv_line(key: Column | str, value: Column | str) -> Column:
-    """``key<TAB>value`` with no quoting; fails for keys holding a tab, LF or CR
-    and for null keys or values, which would break the line format."""
+    """``key<TAB>value`` with no quoting; fails for keys holding a tab, LF or CR,
+    for values holding LF or CR, and for null keys or values, which would break the line format."""
     key = as_column(key)
     value = as_column(value)
     checked_key = (
@@ -119,7 +119,12 @@ def tsv_line(key: Column | str, value: Column | str) -> Column:
         .when(key.rlike("[\t\n\r]"), F.raise_error(F.concat(F.lit("key holds a tab or line break: "), key)))
         .otherwise(key)
     )
-    checked_value = F.coalesce(value.cast("string"), F.raise_error(F.lit("null value in key<TAB>value output")))
+    value = value.cast("string")
+    checked_value = (
+        F.when(value.isNull(), F.raise_error(F.lit("null value in key<TAB>value output")))
+        .when(value.rlike("[\n\r]"), F.raise_error(F.concat(F.lit("value holds a line break, key "), key.cast("string"))))
+        .otherwise(value)
+    )
     return F.concat(checked_key, F.lit("\t"), checked_value)
 
 

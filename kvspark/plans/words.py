@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kvspark.functions.text import tokenize
 from kvspark.operators.aggregate import tokens, word_count
-from kvspark.operators.sketches import approx_distinct, top_k
+from kvspark.operators.sketches import approx_distinct
 from kvspark.operators.userfn import flat_map, flat_map_pandas, reduce_by_key_pandas
 from kvspark.plans.jobs import SUM, StoreSink, TextSink, run_job, word_mapper
 from kvspark.sources import store as kv
@@ -29,6 +29,8 @@ from kvspark.workspace import new_dir, read_table
 CHOSEN_SEGMENTS = tuple(s for s in range(kv.SEGMENTS) if s % 16 in (0, 5, 10))
 
 TOP_WORDS = 100
+#: Words in a sketch of the most frequent ones.
+TRACKED_WORDS = 20_000
 
 # A token for Python user code: the same characters as the column tokenizer.
 TOKEN = re.compile(r"[^ \t\n\r\f]+")
@@ -198,10 +200,12 @@ def distinct_word_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
     """``word, n``: the ``k`` most frequent tokens.
 
-    Counts are exact aggregates, which meet any error bound; the top ``k``
-    is taken per partition and merged, so only ``k`` rows per task move.
+    Each task keeps a sketch of at most ``TRACKED_WORDS`` words, and only the
+    sketches move.  Counts are off by less than a thousandth of all tokens.
     """
-    return top_k(word_count(_phrases(spark, data_dir)), k)
+    words = _phrases(spark, data_dir).select(F.explode(tokenize("value")).alias("word"))
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "n")
 
 
 def _split_words(key, value):

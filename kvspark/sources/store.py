@@ -111,31 +111,24 @@ def _data_path(path: str) -> str:
     return f"{path.rstrip('/')}/data"
 
 
-# Metadata this process has read or written, by store path.  Stores have one
-# writer at a time, so what this process wrote last is current.
-_META: dict[str, StoreMeta] = {}
-
-
 def read_meta(spark: SparkSession, path: str) -> StoreMeta | None:
-    """The store's metadata, or None if ``path`` holds no store."""
-    key = path.rstrip("/")
-    if key in _META:
-        return _META[key]
+    """The store's metadata, or None if ``path`` holds no store.
+
+    Read afresh each time, since another process may have written the store.
+    """
     try:
         row = spark.read.text(_meta_path(path)).first()
-    except AnalysisException:
-        return None
-    if row is None:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    _META[key] = StoreMeta.from_json(row[0])
-    return _META[key]
+    return StoreMeta.from_json(row[0]) if row else None
 
 
 def _write_meta(spark: SparkSession, path: str, meta: StoreMeta) -> None:
     spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(
         _meta_path(path)
     )
-    _META[path.rstrip("/")] = meta
 
 
 def _require_meta(spark: SparkSession, path: str) -> StoreMeta:
@@ -196,7 +189,9 @@ def _read_data(spark: SparkSession, path: str, meta: StoreMeta) -> DataFrame:
     """All rows of a store with the folder column; an unwritten store reads as empty."""
     try:
         return spark.read.schema(meta.full_schema()).parquet(_data_path(path))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], meta.full_schema())
 
 
@@ -397,7 +392,10 @@ def upsert(
     """
     spark = df.sparkSession
     meta = _require_meta(spark, path)
-    order_names = [c for c in (order_by or ()) if isinstance(c, str)]
+    expressions = {f"_order{i}": c for i, c in enumerate(order_by or ()) if not isinstance(c, str)}
+    df = df.withColumns(expressions) if expressions else df
+    order_by = [c if isinstance(c, str) else f"_order{i}" for i, c in enumerate(order_by or ())]
+    order_names = list(order_by)
     given_segments = "segment" in df.columns
     rows = conform(df, meta, keep=order_names)
     if order_by:

@@ -19,10 +19,6 @@ from kvspark.functions.text import is_decimal_long, split_fields, tsv_line
 from kvspark.sources.store import scan
 from kvspark.workspace import stage
 
-# Input splits up to which per-split line numbers are broadcast: a row per
-# split of about 200 bytes keeps the broadcast under 200 MB.
-SPLITS_BROADCAST = 1_000_000
-
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Lines of text files as ``file, block, pos, line``, blank lines included.
@@ -120,11 +116,13 @@ def read_tsv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def value_text(value: Column | str, dtype: T.DataType) -> Column:
-    """A value as text: nested values as compact JSON without null fields."""
+    """A value as one line of text: nested values, and strings that hold line breaks, as compact JSON."""
     value = F.col(value) if isinstance(value, str) else value
     if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
         return F.to_json(value)
-    return value.cast("string")
+    text = value.cast("string")
+    quoted = F.to_json(F.array(text))
+    return F.when(text.rlike("[\n\r]"), F.substring(quoted, F.lit(2), F.length(quoted) - 2)).otherwise(text)
 
 
 def dump_lines(df: DataFrame) -> DataFrame:
@@ -155,21 +153,18 @@ def write_sorted(df: DataFrame, path: str, num_files: int = 1, key: str = "key",
 def read_numbered_lines(spark: SparkSession, path: str | Sequence[str], name: str = "pos") -> DataFrame:
     """Lines of the files under ``path`` with their number from 1, in file-name then file order.
 
-    No line is shuffled.  Each input split is read by one task, in order,
-    so a line's place in its split is its row id less the split's first row
-    id.  One pass counts the lines of every split; a prefix sum over those
-    counts, one row per split, gives each split its first number and is
-    joined back, by broadcast when it has at most ``SPLITS_BROADCAST`` rows.
+    The lines are staged once, with their input split and their place in it.
+    Counts and numbers both come from the staged rows, so they agree whatever
+    splits a later scan of the files would get.  A prefix sum over one row per
+    split gives each split its first number.
     """
-    lines = read_lines(spark, path)
+    lines = stage(read_lines(spark, path), "lines")
     per_split = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_cnt"), F.min("pos").alias("_first"))
     in_order = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     starts = stage(
         per_split.select("file", "block", "_first", F.coalesce(F.sum("_cnt").over(in_order), F.lit(0)).alias("_start")),
         "split-starts",
     )
-    if starts.count() <= SPLITS_BROADCAST:
-        starts = F.broadcast(starts)
     numbered = lines.join(starts, ["file", "block"])
     return numbered.select(
         "file",

@@ -66,6 +66,7 @@ def _counting_merge(value: Callable[[Column, Column], Column]):
         return {
             "value": F.when(applied, o("value")).otherwise(value(o("value"), n("value"))),
             "batch": F.greatest(o("batch"), n("batch")),
+            "stream": n("stream"),
         }
 
     return merge
@@ -79,24 +80,33 @@ def _add_count_records(old: Column, new: Column) -> Column:
     return F.struct((F.coalesce(old.getField("count"), F.lit(0)) + new.getField("count")).alias("count"))
 
 
-WORD_STORE_SCHEMA = "key string, value bigint, batch bigint"
-CATEGORY_STORE_SCHEMA = "key string, value struct<count:bigint>, batch bigint"
+WORD_STORE_SCHEMA = "key string, value bigint, batch bigint, stream string"
+CATEGORY_STORE_SCHEMA = "key string, value struct<count:bigint>, batch bigint, stream string"
 
 
-def _ensure_store(spark: SparkSession, store: str, schema: str) -> None:
+def _ensure_store(spark: SparkSession, store: str, schema: str, checkpoint: str) -> None:
+    """Create the store, or check that only this checkpoint has fed it.
+
+    Batch numbers tell replayed batches from new ones only within one
+    checkpoint, so counts from a second one can't be added safely.
+    """
     if kv.read_meta(spark, store) is None:
         kv.create_store(spark, store, schema)
+        return
+    other = kv.scan(spark, store).filter(F.col("stream") != checkpoint).select("stream").first()
+    if other:
+        raise ValueError(f"the store {store} is fed by the stream with checkpoint {other[0]}")
 
 
 def stream_word_counts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
                        **options) -> StreamingQuery:
     """Keep a word store counting the tokens of phrase entries streamed from ``source``."""
-    _ensure_store(spark, store, WORD_STORE_SCHEMA)
+    _ensure_store(spark, store, WORD_STORE_SCHEMA, checkpoint)
     merge = _counting_merge(_add_counts)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = word_count(batch).select(
-            F.col("word").alias("key"), F.col("n").alias("value"), F.lit(batch_id).cast("bigint").alias("batch")
+            F.col("word").alias("key"), F.col("n").alias("value"), F.lit(batch_id).cast("bigint").alias("batch"), F.lit(checkpoint).alias("stream")
         )
         kv.upsert(counts, store, merge=merge, unique=True)
 
@@ -106,12 +116,12 @@ def stream_word_counts(spark: SparkSession, source: str, schema: T.StructType, s
 def stream_category_counts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
                            **options) -> StreamingQuery:
     """Keep a category store counting the web page entries streamed from ``source``."""
-    _ensure_store(spark, store, CATEGORY_STORE_SCHEMA)
+    _ensure_store(spark, store, CATEGORY_STORE_SCHEMA, checkpoint)
     merge = _counting_merge(_add_count_records)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = count_by(batch, "value.category", name="key", count="n").select(
-            "key", F.struct(F.col("n").alias("count")).alias("value"), F.lit(batch_id).cast("bigint").alias("batch")
+            "key", F.struct(F.col("n").alias("count")).alias("value"), F.lit(batch_id).cast("bigint").alias("batch"), F.lit(checkpoint).alias("stream")
         )
         kv.upsert(counts, store, merge=merge, unique=True)
 

@@ -27,16 +27,19 @@ from kvspark.plans.jobs import (
 from kvspark.sources import store as kv
 from kvspark.sources.textio import read_tsv, write_lines
 
-# Six made-up pages: one streaming, two software and three government sites.
+# Made-up pages: a category twice in its plain form and once each with a capital and a trailing blank,
+# one page without a category, one without an address, and two addresses under a gov suffix.
 PAGES = [
-    (1, "http://www.compiler-tools.org", "software", 1000),
-    (2, "http://www.video-stream.example", "streaming", 100),
-    (3, "http://www.cia.gov", "government", 1000),
-    (4, "http://www.gov.uk", "government", 1),
-    (5, "http://www.fbi.gov", "government", 1000),
-    (6, "http://www.build-system.org", "software", 1000),
+    (11, "https://trails.example/map?id=4", "travel", 12),
+    (12, "http://harbour.example:8080/", "travel", None),
+    (17, "https://harbour.example/ferries", "Travel", 3),
+    (20, "ftp://tides.example/a b.txt", "travel ", 0),
+    (23, None, "weather", 7),
+    (31, "https://forecast.region.gov/today", "weather", 44),
+    (32, "https://maps.coast.gov.uk/", "charts", 9),
+    (40, "https://empty.example/", None, 2),
 ]
-COUNTS = {"streaming": 1, "software": 2, "government": 3}
+COUNTS = {"travel": 2, "Travel": 1, "travel ": 1, "weather": 2, "charts": 1}
 PAGE_SCHEMA = "key bigint, value struct<address:string,category:string,access_count:bigint>"
 
 
@@ -51,7 +54,7 @@ def page_store(spark, tmp_root):
 @pytest.fixture()
 def page_files(spark, tmp_root):
     path = os.path.join(tmp_root, "page-lines")
-    lines = spark.createDataFrame([(f"{a}|{c}",) for _, a, c, _ in PAGES], "line string").repartition(3)
+    lines = spark.createDataFrame([(f"{a or ''}|{c or ''}",) for _, a, c, _ in PAGES], "line string").repartition(3)
     write_lines(lines, path)
     return path
 
@@ -103,7 +106,8 @@ def test_file_job_reused_through_converters(spark, tmp_root, page_store):
     out = os.path.join(tmp_root, "store")
     run_job(kv.scan(spark, page_store), category_mapper(line_category), SUM, StoreSink(out),
             read_converter=PAGE_AS_LINE, write_converter=COUNT_RECORD)
-    assert _store_counts(spark, out) == COUNTS
+    # A page without an address makes no line.
+    assert _store_counts(spark, out) == COUNTS | {"weather": 1}
 
 
 def test_write_converter_with_text_sink_is_rejected(spark, tmp_root, page_store):
@@ -116,7 +120,7 @@ def test_government_filter(spark, tmp_root, page_store):
     out = os.path.join(tmp_root, "store")
     run_job(kv.scan(spark, page_store), category_mapper(record_category), SUM, StoreSink(out),
             filter="government", write_converter=COUNT_RECORD)
-    assert _store_counts(spark, out) == {"government": 3}
+    assert _store_counts(spark, out) == {"weather": 1, "charts": 1}
     with pytest.raises(KeyError, match="no filter"):
         run_job(kv.scan(spark, page_store), category_mapper(record_category), SUM, StoreSink(out), filter="nope")
 
@@ -125,18 +129,17 @@ def test_mixed_classes_skip_unknown(spark, tmp_root):
     schema = ("key bigint, value struct<type:string, web_page:struct<address:string,category:string,"
               "access_count:bigint>, simple_domain:struct<value:string>>")
     rows = [(k, ("web_page", (a, c, n), None)) for k, a, c, n in PAGES]
-    rows += [(1000, ("simple_domain", None, ("streaming",))), (1001, ("simple_domain", None, ("government",))),
-             (1002, ("simple_domain", None, ("software",))), (1003, ("category_stats", None, None)),
-             (1004, ("web_page", None, None))]
+    rows += [(50, ("simple_domain", None, ("charts",))), (51, ("simple_domain", None, ("fishing",))),
+             (52, ("legacy_record", None, None)), (53, ("web_page", None, None)), (54, ("simple_domain", None, (None,)))]
     mixed = spark.createDataFrame(rows, schema)
     fields = dispatch_by_type(mixed, MIXED_CLASSES).select("key", F.col("field").alias("value"))
     out = os.path.join(tmp_root, "store")
     run_job(fields, category_mapper(lambda v: v), SUM, StoreSink(out), write_converter=COUNT_RECORD)
-    assert _store_counts(spark, out) == {"streaming": 2, "software": 3, "government": 4}
+    assert _store_counts(spark, out) == COUNTS | {"charts": 2, "fishing": 1}
 
 
 def test_bulk_pages_counts_do_not_depend_on_splitting(spark, tmp_root):
-    cats = ["streaming", "software", "government"]
+    cats = ["travel", "weather", "charts"]
     rows = spark.range(100_000).select(
         (F.col("id") + 1).alias("key"),
         F.struct(F.lit("http://www.example.org").alias("address"),
@@ -168,7 +171,7 @@ def test_failed_task_attempt_is_retried_and_counts_stay_exact(spark, tmp_root):
     from pyspark import TaskContext
 
     marker = os.path.join(tmp_root, "failed-once")
-    cats = ["streaming", "software", "government"]
+    cats = ["travel", "weather", "charts"]
     rows = spark.range(3_000).select(
         F.col("id").alias("key"),
         F.struct(F.element_at(F.array(*[F.lit(c) for c in cats]), (F.col("id") % 3 + 1).cast("int")).alias("category"))

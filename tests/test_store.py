@@ -101,7 +101,7 @@ def test_integer_keys_widen(spark, tmp_root):
     assert kv.scan(spark, path).collect()[0].key == 1
 
 
-@pytest.mark.parametrize("num_segments", [3, 4, 11, 20, 59, 60])
+@pytest.mark.parametrize("num_segments", [1, 3, 7, 256])
 def test_disjoint_segment_scans_add_up(spark, tmp_root, num_segments):
     path = os.path.join(tmp_root, "s")
     rows = spark.range(300).select(F.col("id").alias("key"), (F.col("id") * 7).alias("value"))

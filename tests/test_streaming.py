@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from kvspark.operators.aggregate import word_count
@@ -27,6 +29,16 @@ def test_word_counts_survive_restart(spark, tmp_root):
     assert got == want
 
 
+def test_counts_of_a_second_checkpoint_are_refused(spark, tmp_root):
+    src, store = os.path.join(tmp_root, "phrases"), os.path.join(tmp_root, "words")
+    phrases = spark.createDataFrame([(1, "x y"), (2, "x")], "key bigint, value string")
+    phrases.write.parquet(src)
+    stream_word_counts(spark, src, phrases.schema, store, os.path.join(tmp_root, "first"))
+    with pytest.raises(ValueError, match="fed by the stream"):
+        stream_word_counts(spark, src, phrases.schema, store, os.path.join(tmp_root, "second"))
+    assert {r.key: r.value for r in kv.scan(spark, store).collect()} == {"x": 2, "y": 1}
+
+
 def test_replayed_batch_adds_nothing(spark, tmp_root):
     store = os.path.join(tmp_root, "store")
     kv.create_store(spark, store, "key string, value bigint, batch bigint")

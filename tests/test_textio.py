@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kvspark.sources import store as kv
 from kvspark.sources.textio import (
     dump,
+    dump_lines,
     number_rows,
     read_numbered_lines,
     read_text,
@@ -19,7 +20,7 @@ from kvspark.sources.textio import (
     write_tsv,
 )
 from kvspark.plans.stores import load_line_files
-from tests.helpers import bag, plan_text
+from tests.helpers import bag
 
 ODD_KEYS = [("", 1), ("a b", 2), ("x ", 3), ("X", 4), ("é", 5), ("中", 6), ("\x0b", 7), ("a\xa0", 8)]
 
@@ -113,9 +114,7 @@ def test_dump_writes_json_without_null_fields(spark, tmp_root):
     ])
 
 
-def test_numbering_shuffles_no_line_and_joins_the_same_without_broadcast(spark, tmp_root, monkeypatch):
-    import kvspark.sources.textio as textio
-
+def test_every_line_keeps_its_number_when_the_core_count_changes(spark, tmp_root):
     src = os.path.join(tmp_root, "src")
     os.makedirs(src)
     want = []
@@ -127,12 +126,19 @@ def test_numbering_shuffles_no_line_and_joins_the_same_without_broadcast(spark,
         want += [f"{name} {i}" for i in range(700)] + ["", "tail"]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        broadcast = read_numbered_lines(spark, src, "n")
-        plan = plan_text(broadcast)
-        by_broadcast = [(r.n, r.line) for r in broadcast.collect()]
-        monkeypatch.setattr(textio, "SPLITS_BROADCAST", 0)
-        by_join = [(r.n, r.line) for r in read_numbered_lines(spark, src, "n").collect()]
+        numbered = read_numbered_lines(spark, src, "n")
+        # A later scan of the files would now get other splits, as if executors had joined.
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        got = [(r.n, r.line) for r in numbered.collect()]
     finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
-    assert sorted(by_broadcast) == sorted(by_join) == list(enumerate(want, start=1))
+    assert sorted(got) == list(enumerate(want, start=1))
+
+
+def test_line_breaks_in_values_are_rejected_by_pairs_and_encoded_by_dumps(spark, tmp_root):
+    rows = spark.createDataFrame([("a", "one\ntwo"), ("b", "three")], "key string, value string")
+    with pytest.raises(Exception, match="line break"):
+        write_tsv(rows, os.path.join(tmp_root, "pairs"))
+    assert sorted(r.line for r in dump_lines(rows).collect()) == ['a\t"one\\ntwo"', "b\tthree"]
