@@ -25,7 +25,7 @@ from kvspark.workspace import read_table, stage
 def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents that ``judge`` returns, safe from results that share a name with a column."""
     aside = {c: f"__in_{c}" for c in docs.columns if c not in ("doc_id", "text")}
-    return judge(docs.withColumnsRenamed(aside)).withColumnsRenamed({v: k for k, v in aside.items()}).select(*docs.columns)
+    return judge(docs.withColumnsRenamed(aside)).select(*(aside.get(c, c) for c in docs.columns)).toDF(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,12 +33,15 @@ from kvspark.workspace import read_table, stage
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, as a fraction.
 PART, WHOLE = 3, 4
-#: Tokens that some task saw so often are frequent, up to the number of them that are broadcast.
-FREQUENT_COUNT = 20
+#: Share of each set, in hash order, whose tokens are counted to find the frequent ones.
+COUNTED_PERCENT = 35
+#: Frequent tokens that are broadcast, at most.
 FREQUENT_TOKENS = 1_000_000
 #: Entries shared by more classes than this are compared with one member first.
 SMALL_GROUP = 6
 BUCKET_BYTES = 16 << 20
+#: Classes of a divided group that are compared in one task.
+BLOCK_CLASSES = 1000
 
 
 def shingle_sets(w: ta.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -96,29 +99,50 @@ def classes(docs: DataFrame, key: str, text: str) -> DataFrame:
     return ta.with_text_results(docs.select(F.col(key).alias("id"), text), ["id"], "n_shingles long, class long, bits binary", lambda: describe, text)
 
 
-def frequent_tokens(docs: DataFrame, text: str) -> np.ndarray:
+def _deal(batches: Iterator[pa.RecordBatch], text: str, buckets: int, choose) -> Iterator[pa.RecordBatch]:
+    """The rows that ``choose`` makes of the sets, each once per batch, packed by ranges of their hashes."""
+    for batch in ta.text_chunks(batches, text, 4 * ta.CHUNK_BYTES):
+        parts = []
+        for part in ta.text_chunks([batch], text):
+            tokens, first = _sets(part.column(0))
+            entry, doc = choose(tokens, first)
+            parts.append((entry, _class_keys(tokens, first)[doc]))
+        entry, key = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((key, entry))
+        entry, key = entry[order], key[order]
+        new = np.ones(len(entry), bool)
+        new[1:] = (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])
+        entry, key = entry[new], key[new]
+        cuts = np.searchsorted((entry >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+        some = np.flatnonzero(np.diff(cuts))
+        blobs = lambda x: pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in some], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), blobs(entry), blobs(key)], ["bucket", "entries", "classes"])
+
+
+def _unpack(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def frequent_tokens(docs: DataFrame, text: str, buckets: int) -> np.ndarray:
     """The most frequent tokens, in order.  Only the speed of the join depends on which ones these are.
 
-    Each batch reports the tokens that several of its documents hold.
+    Counted are the tokens that stand early in the hash order of a set, where prefixes would take them from.
     """
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.text_chunks(batches, text, 8 * ta.CHUNK_BYTES):
-            parts = []
-            for part in ta.text_chunks([batch], text):
-                tokens, first = _sets(part.column(0))
-                _, one = np.unique(_class_keys(tokens, first), return_index=True)
-                chosen = np.zeros(part.num_rows, bool)
-                chosen[one] = True
-                parts.append(tokens[np.repeat(chosen, np.diff(first))])
-            tokens = np.sort(np.concatenate(parts))
-            start = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else np.zeros(0, np.int64)
-            n = np.diff(np.append(start, len(tokens)))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[start][n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
-
-    counts = docs.select(text).mapInArrow(report, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_COUNT)
-    most = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).select("token").toArrow()
-    return np.sort(most.column(0).to_numpy().view(np.uint64))
+    def early(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = np.diff(first)
+        doc = np.repeat(np.arange(len(size)), size)
+        at = np.flatnonzero(np.arange(len(tokens)) - first[doc] <= size[doc] * COUNTED_PERCENT // 100)
+        return tokens[at], doc[at]
+
+    def count(table: pa.Table) -> pa.Table:
+        tokens, n = np.unique(_unpack(table, "entries", np.uint64), return_counts=True)
+        often = n > SMALL_GROUP
+        return pa.table({"token": tokens[often].view(np.int64), "n": n[often]})
+
+    rows = docs.select(text).mapInArrow(lambda batches: (b.select([0, 1]) for b in _deal(batches, text, buckets, early)), "bucket int, entries binary")
+    most = rows.groupBy("bucket").applyInArrow(count, "token long, n long").orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS)
+    return np.sort(most.select("token").toArrow().column(0).to_numpy().view(np.uint64))
 
 
 def _entries(tokens: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,25 +194,10 @@ def candidate_rows(docs: DataFrame, text: str, frequent: np.ndarray, buckets: in
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.text_chunks(batches, text, 4 * ta.CHUNK_BYTES):
-            parts = []
-            for part in ta.text_chunks([batch], text):
-                tokens, first = _sets(part.column(0))
-                entry, doc = _entries(tokens, first, shared.value)
-                parts.append((entry, _class_keys(tokens, first)[doc]))
-            entry, key = (np.concatenate(x) for x in zip(*parts, strict=True))
-            bucket = (entry >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            order = np.lexsort((key, entry))
-            order = order[np.append(True, (entry[order][1:] != entry[order][:-1]) | (key[order][1:] != key[order][:-1]))[: len(order)]]
-            entry, key, bucket = entry[order], key[order], bucket[order]
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            some = np.flatnonzero(np.diff(cuts))
-            blobs = lambda x: pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in some], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), blobs(entry), blobs(key)], ["bucket", "entries", "classes"])
+        return _deal(batches, text, buckets, lambda tokens, first: _entries(tokens, first, shared.value))
 
     def compare(table: pa.Table) -> pa.Table:
-        unpack = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-        entry, a, b = _candidates(unpack("entries", np.uint64), unpack("classes", np.int64))
+        entry, a, b = _candidates(_unpack(table, "entries", np.uint64), _unpack(table, "classes", np.int64))
         return pa.table({"entry": entry.view(np.int64), "a": a, "b": b})
 
     rows = docs.select(text).mapInArrow(index, "bucket int, entries binary, classes binary")
@@ -229,6 +238,69 @@ def _verify(pairs: DataFrame, kinds: DataFrame, docs: DataFrame, key: str, text:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(measure, "a long, b long").distinct()
 
 
+def _divided(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``entry, node, part, apart`` of the groups whose members are in several parts; ``apart`` from the largest."""
+    named = members.join(parts, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("part"))
+    main = named.groupBy("entry", "part").agg(F.count("*").alias("n")).groupBy("entry").agg(F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts"))
+    return named.join(main.filter("parts > 1"), "entry").select("entry", "node", "part", (F.col("part") != F.col("most.part")).alias("apart"))
+
+
+def _fold(bits: np.ndarray, size: int) -> np.ndarray:
+    while bits.shape[1] > size:
+        bits = np.bitwise_xor(*np.split(bits, 2, axis=1))
+    return bits
+
+
+def _near(bits: list[bytes], n: np.ndarray, part: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Rows ``i, j, difference`` of members in different parts whose bitmaps allow a link."""
+    size = np.array([len(x) // 8 for x in bits])
+    found = [np.zeros((0, 3), np.int64)]
+    for one in np.unique(size):
+        for other in (one // 2, one, 2 * one):
+            x, y = left[size[left] == one], right[size[right] == other]
+            if not len(x) or not len(y):
+                continue
+            least = min(one, other)
+            pack = lambda rows: _fold(np.frombuffer(b"".join(bits[i] for i in rows), np.uint64).reshape(len(rows), -1), least)
+            a, b = pack(x), pack(y)
+            for i, row in zip(x, a, strict=True):
+                apart = np.bitwise_count(b ^ row).sum(1).astype(np.int64)
+                fits = (part[y] != part[i]) & (apart * (WHOLE + PART) <= (WHOLE - PART) * (n[y] + n[i])) & (WHOLE * np.minimum(n[y], n[i]) >= PART * np.maximum(n[y], n[i]))
+                found.append(np.column_stack([np.full(fits.sum(), i), y[fits], apart[fits]]))
+    return np.concatenate(found)
+
+
+def _between_parts(members: DataFrame, parts: DataFrame, kinds: DataFrame, nearest: int | None) -> DataFrame:
+    """Pairs of members of one group that are in different parts, for each only the ``nearest`` or all.
+
+    Groups with common members are compared as one, in blocks of bounded size,
+    so that no pair is looked at twice and none leaves its task unless its
+    bitmaps allow a link.
+    """
+    split = stage(_divided(members, parts), "split")
+    heads = split.groupBy("entry").agg(F.min("node").alias("b"))
+    together = components(split.join(heads, "entry").select(F.col("node").alias("a"), "b").distinct())
+    nodes = split.select("node", "part").distinct().join(together, "node").join(kinds.select(F.col("class").alias("node"), "n_shingles", "bits"), "node")
+    blocks = nodes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
+    placed = nodes.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "node", "part", "n_shingles", "bits")
+
+    def compare(named: tuple, table: pa.Table) -> pa.Table:
+        node, part, n, own = (table.column(c).to_numpy() for c in ("node", "part", "n_shingles", "own"))
+        left, right = np.flatnonzero(own == named[1].as_py()), np.flatnonzero(own == named[2].as_py())
+        pairs = _near(table.column("bits").to_pylist(), n, part, left, right)
+        if nearest:
+            pairs = np.concatenate([pairs, pairs[:, [1, 0, 2]]])
+            pairs = pairs[np.lexsort((pairs[:, 2], pairs[:, 0]))]
+            place = np.arange(len(pairs)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
+            pairs = pairs[place < nearest]
+        ends = np.unique(np.sort(node[pairs[:, :2]], axis=1), axis=0)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return dealt.groupBy("component", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's ``key``, ``n_shingles`` and ``component_id``, the smallest key it reaches by links.
 
@@ -240,22 +312,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     described = stage(classes(docs, key, text), "classes")
     kinds = stage(described.filter("n_shingles > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")), "kinds")
-    rows = stage(candidate_rows(docs, text, frequent_tokens(docs, text), max(1, math.ceil(size / BUCKET_BYTES))), "entries")
-    pairs = rows.filter("a != b").select("a", "b").distinct()
-    links = stage(_verify(pairs, kinds, docs, key, text), "links")
+    buckets = max(1, math.ceil(size / BUCKET_BYTES))
+    rows = stage(candidate_rows(docs, text, frequent_tokens(docs, text, buckets), buckets), "entries")
+    done = stage(rows.filter("a != b").select("a", "b").distinct(), "pairs")
+    links = stage(_verify(done, kinds, docs, key, text), "links")
+    members = rows.filter("a = b").select("entry", F.col("a").alias("node")).distinct()
+    # Members of different parts meet those nearest to them first.  Few parts are left when all others meet.
+    for nearest in (2, None):
+        across = _between_parts(members, components(links), kinds, nearest)
+        more = stage(across.join(done, ["a", "b"], "left_anti"), "pairs")
+        links = stage(links.union(_verify(more, kinds, docs, key, text)), "links")
+        done = done.union(more)
     parts = components(links)
 
-    # Large groups whose members are still in several parts: compare members of different parts.
-    members = rows.filter("a = b").select("entry", F.col("a").alias("node")).distinct().join(parts, "node", "left")
-    members = members.select("entry", "node", F.coalesce("component", "node").alias("part"))
-    main = members.groupBy("entry", "part").agg(F.count("*").alias("n")).groupBy("entry").agg(F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts"))
-    split = stage(members.join(main.filter("parts > 1"), "entry").select("entry", "node", "part", (F.col("part") != F.col("most.part")).alias("apart")), "split")
-    x, y = split.filter("apart").alias("x"), split.alias("y")
-    across = x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.part") != F.col("y.part")))
-    more = across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    more = stage(_verify(more.join(pairs, ["a", "b"], "left_anti"), kinds, docs, key, text), "links")
-    parts = components(links.union(more))
-
     named = kinds.join(parts.withColumnRenamed("node", "class"), "class", "left").select("class", "id", F.coalesce("component", "class").alias("part"))
     names = named.groupBy("part").agg(F.min("id").alias("component_id")).join(named, "part").select("class", "component_id")
     result = described.join(names, "class", "left")
