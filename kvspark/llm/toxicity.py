@@ -50,6 +50,17 @@ def _characters(w: ta.Words) -> tuple[np.ndarray, np.ndarray]:
     return head % CHARACTERS, tail % CHARACTERS
 
 
+def _read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and character numbers of all words, and each text's first word, read in chunks of bounded size."""
+    hashes, characters, counts = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int32)], [np.zeros(1, np.int64)]
+    for part in ta.text_chunks([pa.RecordBatch.from_arrays([column], ["text"])]):
+        w = ta.words(part.column(0), ta.ALPHANUMERIC, lower=True)
+        hashes.append(w.hashes)
+        characters.append(np.column_stack(_characters(w)).astype(np.int32))
+        counts.append(w.counts)
+    return np.concatenate(hashes), np.concatenate(characters), np.cumsum(np.concatenate(counts))
+
+
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, length and text of all overlapping windows."""
     size = np.diff(first)
@@ -78,11 +89,11 @@ class Network:
             weights |= {f"x{side}": draw(INPUT, 3 * STATE, scale=0.4), f"u{side}": draw(STATE, 3 * STATE, scale=0.3), f"c{side}": np.zeros(3 * STATE, np.float32)}
         return cls(vocabulary, weights | {"attend": draw(2 * STATE), "out": draw(2 * STATE, scale=0.5), "bias": np.zeros(1, np.float32)})
 
-    def inputs(self, w: ta.Words) -> np.ndarray:
+    def inputs(self, hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The numbers of each word's three embeddings."""
-        at = np.minimum(np.searchsorted(self.vocabulary, w.hashes), max(0, len(self.vocabulary) - 1))
-        known = self.vocabulary[at] == w.hashes if len(self.vocabulary) else np.zeros(len(at), bool)
-        return np.column_stack([np.where(known, at, len(self.vocabulary)), *_characters(w)])
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes), max(0, len(self.vocabulary) - 1))
+        known = self.vocabulary[at] == hashes if len(self.vocabulary) else np.zeros(len(at), bool)
+        return np.column_stack([np.where(known, at, len(self.vocabulary)).astype(np.int32), characters])
 
     def forward(self, x: dict[str, np.ndarray], length: np.ndarray, trace: dict | None = None) -> np.ndarray:
         """Log odds of windows; ``x`` has for each direction what the words add to the gates, by step."""
@@ -143,18 +154,18 @@ class Network:
         grads["word"][-1] = 0
         return grads
 
-    def window_scores(self, w: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Log odds, start, length and text of all windows."""
-        p, ids = self.weights, self.inputs(w)
-        start, length, doc = _windows(w.first)
+    def window_scores(self, ids: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Log odds of windows over word numbers ``ids``; the windows are in the order of their starts."""
+        p = self.weights
         tables = {s: [p[k] @ p[f"x{s}"] for k in ("word", "head", "tail")] for s in "fb"}
-        added = {s: a[ids[:, 0]] + b[ids[:, 1]] + c[ids[:, 2]] + p[f"c{s}"] for s, (a, b, c) in tables.items()}
         scores = np.zeros(len(start), np.float32)
         for at in range(0, len(start), WINDOWS_AT_ONCE):
             some = slice(at, at + WINDOWS_AT_ONCE)
-            step = lambda s, some=some: lambda t: added[s][np.minimum(start[some] + t, len(ids) - 1)]
+            here = ids[start[at] : start[some][-1] + WINDOW]
+            added = {s: a[here[:, 0]] + b[here[:, 1]] + c[here[:, 2]] + p[f"c{s}"] for s, (a, b, c) in tables.items()}
+            step = lambda s, added=added, begin=start[some] - start[at]: lambda t: added[s][np.minimum(begin + t, len(added[s]) - 1)]
             scores[some] = self.forward({"f": step("f"), "b": step("b")}, length[some])
-        return scores, start, length, doc
+        return scores
 
 
 def _best(scores: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -165,8 +176,8 @@ def _best(scores: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str | None], labels: list[int]) -> Network:
     """Fit a network to labelled texts.  Without texts of both labels it scores all alike."""
-    w, label = ta.words(pa.array(texts, pa.large_string()), ta.ALPHANUMERIC, lower=True), np.array(labels, np.float32)
-    pairs = np.unique(np.column_stack([w.hashes, w.doc.astype(np.uint64)]), axis=0)
+    (hashes, characters, first_word), label = _read_words(pa.array(texts, pa.large_string())), np.array(labels, np.float32)
+    pairs = np.unique(np.column_stack([hashes, np.repeat(np.arange(len(label)), np.diff(first_word)).astype(np.uint64)]), axis=0)
     vocabulary, of = np.unique(pairs[:, 0], return_inverse=True)
     toxic = np.bincount(of, label[pairs[:, 1].astype(np.int64)], len(vocabulary)) if len(of) else np.zeros(0)
     every = np.bincount(of, minlength=len(vocabulary)) if len(of) else np.zeros(0)
@@ -176,11 +187,11 @@ def train(texts: list[str | None], labels: list[int]) -> Network:
     share = max(label.sum(), 1) / max(len(label) - label.sum(), 1)
     evidence = np.log((toxic + 0.5) / (every - toxic + 0.5) / share)
     network = Network.new(vocabulary, (np.clip(evidence, -4, 4) / 2).astype(np.float32))
-    if len(set(labels)) < 2 or not len(w.hashes):
+    if len(set(labels)) < 2 or not len(hashes):
         return network
 
-    ids, rng = network.inputs(w), np.random.default_rng(11)
-    start, length, doc = _windows(w.first)
+    ids, rng = network.inputs(hashes, characters), np.random.default_rng(11)
+    start, length, doc = _windows(first_word)
     strength = np.append(np.where(evidence > 1, evidence, 0), 0)[ids[:, 0]]
     total = np.concatenate([[0], np.cumsum(strength)])
     scores = total[start + length] - total[start]
@@ -188,7 +199,7 @@ def train(texts: list[str | None], labels: list[int]) -> Network:
     turn = 0
     for round_ in range(PASSES):
         if round_ in (PASSES // 3, 2 * PASSES // 3):
-            scores = network.window_scores(w)[0]
+            scores = network.window_scores(ids, start, length)
         best = _best(scores, doc)
         others = rng.integers(0, len(start), len(best))
         picked = np.concatenate([best, others[label[doc[others]] == 0]])
@@ -212,11 +223,10 @@ def score_toxicity(docs: DataFrame, network: Network, columns: list[str] | None
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batch: pa.RecordBatch, at: str) -> dict:
-        w = ta.words(batch.column(at), ta.ALPHANUMERIC, lower=True)
+        hashes, characters, first = _read_words(batch.column(at))
+        start, length, doc = _windows(first)
         best = np.full(batch.num_rows, -np.inf)
-        if len(w.hashes):
-            scores, _, _, doc = shared.value.window_scores(w)
-            np.maximum.at(best, doc, scores)
+        np.maximum.at(best, doc, shared.value.window_scores(shared.value.inputs(hashes, characters), start, length))
         score = np.where(np.isfinite(best), _sigmoid(best), 0.0)
         return {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
