@@ -1,8 +1,8 @@
 """Key-value stores kept as Parquet folders partitioned by groups of segments.
 
-A store is a folder holding ``_meta``, one JSON line with the schema and the
-segment layout, and ``data/part=P/*.parquet`` with one row per key.  Every
-key lives in exactly one segment and every segment in exactly one folder
+A store is a folder holding ``_meta``, which has the schema and the segment
+layout, and ``data-*/part=P/gen=G/*.parquet`` with one row per key.  Every key
+lives in exactly one segment and every segment in exactly one folder
 (``P = segment % folders``), so a scan of a segment set is a folder filter
 that Spark prunes at planning time plus a pushed-down filter on the
 ``segment`` column, and disjoint segment sets never read a row twice.  Rows
@@ -10,22 +10,23 @@ are sorted by segment inside each file, so that filter skips row groups.
 
 Writes are upserts: new keys are inserted, the whole value of an existing key
 is replaced and every other key is kept.  An upsert evaluates its rows once
-into a staging table, finds the folders they touch, and rewrites only those
-folders with Spark's dynamic partition overwrite.  Rows written together are
-collapsed to one per key first: by last write wins when an order is given,
-and otherwise repeated keys must carry equal rows.
-
-A store assumes one writer at a time.  The commit of a rewrite replaces
-folder by folder, so a crash during it can leave some folders rewritten and
-others not; rerunning the same upsert completes it, since upserts are
-idempotent.
+into a staging table, finds the folders they touch, and rewrites only those.
+Rows written together are collapsed to one per key first: by last write wins
+when an order is given, and otherwise repeated keys must carry equal rows.
+
+Each folder has two generations.  A write fills the one not in use and then
+commits all its folders at once, by a new version of the metadata that names
+the current generations.  A crash before that leaves the store as it was.
+Two versions of the metadata are kept, and a write replaces the older one.
+A store assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,16 +39,8 @@ SEGMENTS = 256
 # Physical folders per store by default: each holds the segments congruent
 # to its number, so rewriting one folder rewrites 1/16 of the store.
 FOLDERS = 16
-# Upserts whose rows fit in BROADCAST_ROW_BYTES send the whole batch to every
-# task and read the touched folders once; those whose keys fit in
-# BROADCAST_KEY_BYTES send the keys and leave untouched rows unshuffled;
-# larger ones join old and new rows by a shuffle on the key.  Each row is
-# counted with a fixed overhead.
-BROADCAST_ROW_BYTES = 64 << 20
-BROADCAST_KEY_BYTES = 64 << 20
-KEY_ROW_BYTES = 32
 _KEY_TYPES = (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-_RESERVED = ("segment", "part")
+_RESERVED = ("segment", "part", "gen")
 
 
 class SchemaMismatch(ValueError):
@@ -61,13 +54,17 @@ class StoreMeta:
     ``by_hash`` is true while every row sits in the segment that
     :func:`segment_of` gives for its key; an upsert then needs no lookup to
     find where an existing key lives.  Stores loaded with segments of their
-    own keep them, and the flag turns false.
+    own keep them, and the flag turns false.  ``current`` has the generation
+    in use of each folder that holds rows, and ``data`` names their place.
     """
 
     schema: T.StructType
     num_segments: int = SEGMENTS
     by_hash: bool = True
     folders: int = FOLDERS
+    current: dict[int, int] = field(default_factory=dict)
+    data: str = field(default_factory=lambda: f"data-{uuid.uuid4().hex[:12]}")
+    version: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -76,7 +73,7 @@ class StoreMeta:
     def full_schema(self) -> T.StructType:
         return T.StructType(
             list(self.schema.fields)
-            + [T.StructField("segment", T.IntegerType(), False), T.StructField("part", T.IntegerType(), False)]
+            + [T.StructField(c, T.IntegerType(), False) for c in _RESERVED]
         )
 
     def to_json(self) -> str:
@@ -86,6 +83,9 @@ class StoreMeta:
                 "num_segments": self.num_segments,
                 "by_hash": self.by_hash,
                 "folders": self.folders,
+                "current": list(self.current.items()),
+                "data": self.data,
+                "version": self.version,
             }
         )
 
@@ -93,9 +93,14 @@ class StoreMeta:
     def from_json(text: str) -> StoreMeta:
         d = json.loads(text)
         return StoreMeta(
-            T.StructType.fromJson(d["schema"]), int(d["num_segments"]), bool(d["by_hash"]), int(d["folders"])
+            T.StructType.fromJson(d["schema"]), d["num_segments"], d["by_hash"], d["folders"],
+            dict(d["current"]), d["data"], d["version"],
         )
 
+    def with_written(self, folders: Iterable[int]) -> StoreMeta:
+        """The metadata once the generations just written to ``folders`` are in use."""
+        return replace(self, current=self.current | {p: 1 - self.current.get(p, 1) for p in folders})
+
 
 def segment_of(key: Column | str, num_segments: int = SEGMENTS) -> Column:
     """Segment of a key: CRC-32 of its UTF-8 string form, modulo the segment count."""
@@ -107,8 +112,8 @@ def _meta_path(path: str) -> str:
     return f"{path.rstrip('/')}/_meta"
 
 
-def _data_path(path: str) -> str:
-    return f"{path.rstrip('/')}/data"
+def _data_path(path: str, meta: StoreMeta) -> str:
+    return f"{path.rstrip('/')}/{meta.data}"
 
 
 def read_meta(spark: SparkSession, path: str) -> StoreMeta | None:
@@ -117,18 +122,20 @@ def read_meta(spark: SparkSession, path: str) -> StoreMeta | None:
     Read afresh each time, since another process may have written the store.
     """
     try:
-        row = spark.read.text(_meta_path(path)).first()
+        versions = spark.read.option("ignoreMissingFiles", True).text(_meta_path(path)).select("value").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return StoreMeta.from_json(row[0]) if row else None
+    return max((StoreMeta.from_json(row[0]) for row in versions), key=lambda meta: meta.version, default=None)
 
 
-def _write_meta(spark: SparkSession, path: str, meta: StoreMeta) -> None:
-    spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(
-        _meta_path(path)
-    )
+def _commit(spark: SparkSession, path: str, meta: StoreMeta) -> StoreMeta:
+    """Make ``meta`` the store's metadata; the version before it stays in the other slot."""
+    meta = replace(meta, version=meta.version + 1)
+    rows = spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1)
+    rows.write.mode("overwrite").text(f"{_meta_path(path)}/slot={meta.version % 2}")
+    return meta
 
 
 def _require_meta(spark: SparkSession, path: str) -> StoreMeta:
@@ -158,17 +165,21 @@ def create_store(spark: SparkSession, path: str, schema: T.StructType | str, num
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
+    meta = _new_meta(schema, num_segments, folders)
+    if read_meta(spark, path) is not None:
+        raise FileExistsError(f"a store already exists at {path}")
+    return _commit(spark, path, meta)
+
+
+def _new_meta(schema: T.StructType, num_segments: int, folders: int) -> StoreMeta:
+    """Metadata of a store without rows, not written yet."""
     schema = T.StructType([T.StructField(f.name, f.dataType, f.name != "key") for f in schema.fields])
     _check_store_schema(schema)
     if not 1 <= num_segments <= 1 << 16:
         raise ValueError(f"segment count out of range: {num_segments}")
     if not 1 <= folders <= num_segments:
         raise ValueError(f"folder count out of range: {folders}")
-    if read_meta(spark, path) is not None:
-        raise FileExistsError(f"a store already exists at {path}")
-    meta = StoreMeta(schema, num_segments, True, folders)
-    _write_meta(spark, path, meta)
-    return meta
+    return StoreMeta(schema, num_segments, True, folders)
 
 
 def store_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -185,21 +196,17 @@ def check_segments(segments: Iterable[int], num_segments: int = SEGMENTS) -> lis
     return ids
 
 
-def _read_data(spark: SparkSession, path: str, meta: StoreMeta) -> DataFrame:
-    """All rows of a store with the folder column; an unwritten store reads as empty."""
-    try:
-        return spark.read.schema(meta.full_schema()).parquet(_data_path(path))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], meta.full_schema())
-
-
-def _scan_folders(spark: SparkSession, path: str, meta: StoreMeta, folders: Sequence[int] | None) -> DataFrame:
-    df = _read_data(spark, path, meta)
-    if folders is not None:
-        df = df.where(F.col("part").isin(list(folders)))
-    return df.drop("part")
+def _scan_folders(spark: SparkSession, path: str, meta: StoreMeta, folders: Iterable[int] | None = None) -> DataFrame:
+    """The rows in use of the given folders, or of all."""
+    wanted = set(meta.current) if folders is None else set(meta.current) & set(folders)
+    if not wanted:
+        return spark.createDataFrame([], meta.full_schema()).drop("part", "gen")
+    in_use = F.lit(False)
+    for gen in (0, 1):
+        parts = sorted(p for p in wanted if meta.current[p] == gen)
+        if parts:
+            in_use = in_use | (F.col("part").isin(parts) & (F.col("gen") == gen))
+    return spark.read.schema(meta.full_schema()).parquet(_data_path(path, meta)).where(in_use).drop("part", "gen")
 
 
 def scan(spark: SparkSession, path: str, segments: Iterable[int] | None = None) -> DataFrame:
@@ -217,10 +224,10 @@ def scan(spark: SparkSession, path: str, segments: Iterable[int] | None = None)
         ids = check_segments(segments, SEGMENTS)
         return df.where(F.col("segment").isin(ids)) if ids else df.limit(0)
     if segments is None:
-        return _scan_folders(spark, path, meta, None)
+        return _scan_folders(spark, path, meta)
     ids = check_segments(segments, meta.num_segments)
     if not ids:
-        return _scan_folders(spark, path, meta, None).limit(0)
+        return _scan_folders(spark, path, meta).limit(0)
     folders = sorted({s % meta.folders for s in ids})
     return _scan_folders(spark, path, meta, folders).where(F.col("segment").isin(ids))
 
@@ -312,54 +319,37 @@ def last_write_wins(df: DataFrame, order_by: Sequence[Column | str], key: str =
     return picked.select(key, "_row.*")
 
 
-def _value_bytes(c: Column, dtype: T.DataType) -> Column:
-    """About how many bytes a value takes: string and binary lengths, fixed widths, nested fields summed."""
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(c), F.lit(0))
-    if isinstance(dtype, T.StructType):
-        total = F.lit(0)
-        for f in dtype.fields:
-            total = total + _value_bytes(c.getField(f.name), f.dataType)
-        return total
-    if isinstance(dtype, (T.ArrayType, T.MapType)):
-        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
-    return F.lit(8)
-
-
 def _summarize(staged: DataFrame, meta: StoreMeta):
-    """One pass over staged rows: folders touched, whether all rows sit in their hash segment, rows, key and row bytes."""
-    row_bytes = F.lit(0)
-    for f in meta.schema.fields:
-        row_bytes = row_bytes + _value_bytes(F.col(f.name), f.dataType)
+    """One pass over rows: the folders they fall in and whether all sit in their hash segment."""
     return staged.agg(
         F.collect_set(F.pmod("segment", F.lit(meta.folders))).alias("folders"),
         F.coalesce(F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)), F.lit(True)).alias("by_hash"),
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length(F.col("key").cast("string"))), F.lit(0)).alias("key_bytes"),
-        F.coalesce(F.sum(row_bytes), F.lit(0)).alias("row_bytes"),
     ).first()
 
 
-def _keys_fit_broadcast(summary) -> bool:
-    return summary["key_bytes"] + KEY_ROW_BYTES * summary["rows"] <= BROADCAST_KEY_BYTES
-
+def _place_existing_keys(spark: SparkSession, path: str, staged: DataFrame, meta: StoreMeta) -> DataFrame:
+    """Staged rows with each key the store already holds moved to the segment holding it."""
+    stored = _scan_folders(spark, path, meta).select("key", F.col("segment").alias("_stored"))
+    stored = stored.join(staged.select("key"), "key", "left_semi")
+    placed = staged.join(stored, "key", "left").select(*meta.columns, F.coalesce("_stored", "segment").alias("segment"))
+    return stage(placed, "upsert")
 
-def _rows_fit_broadcast(summary) -> bool:
-    return summary["row_bytes"] + KEY_ROW_BYTES * summary["rows"] <= BROADCAST_ROW_BYTES
 
+def _one_per_key(df: DataFrame, meta: StoreMeta, order_by: Sequence[Column | str] | None, unique: bool) -> DataFrame:
+    """Checked rows of the store's columns and ``segment``, collapsed to one per key unless ``unique``."""
+    expressions = {f"_order{i}": c for i, c in enumerate(order_by or ()) if not isinstance(c, str)}
+    df = df.withColumns(expressions) if expressions else df
+    order_names = [c if isinstance(c, str) else f"_order{i}" for i, c in enumerate(order_by or ())]
+    rows = conform(df, meta, keep=order_names)
+    if order_names:
+        rows = last_write_wins(rows, order_names)
+    elif not unique:
+        rows = unique_by_key(rows)
+    return _with_segment(rows, meta).select(*meta.columns, "segment")
 
-def _place_existing_keys(spark: SparkSession, path: str, staged: DataFrame, meta: StoreMeta, small: bool) -> DataFrame:
-    """Staged rows with each key the store already holds moved to the segment holding it.
 
-    With ``small``, the batch's keys go to every task and the store is read
-    as key and segment columns without a shuffle; otherwise both sides are
-    shuffled on the key.
-    """
-    stored = scan(spark, path).select("key", F.col("segment").alias("_stored"))
-    if small:
-        stored = stored.join(F.broadcast(staged.select("key")), "key", "left_semi")
-    placed = staged.join(stored, "key", "left").select(*meta.columns, F.coalesce("_stored", "segment").alias("segment"))
-    return stage(placed, "upsert")
+def _with_segment(rows: DataFrame, meta: StoreMeta) -> DataFrame:
+    return rows if "segment" in rows.columns else rows.withColumn("segment", segment_of("key", meta.num_segments))
 
 
 MergeFn = Callable[[Callable[[str], Column], Callable[[str], Column]], dict[str, Column]]
@@ -392,29 +382,14 @@ def upsert(
     """
     spark = df.sparkSession
     meta = _require_meta(spark, path)
-    expressions = {f"_order{i}": c for i, c in enumerate(order_by or ()) if not isinstance(c, str)}
-    df = df.withColumns(expressions) if expressions else df
-    order_by = [c if isinstance(c, str) else f"_order{i}" for i, c in enumerate(order_by or ())]
-    order_names = list(order_by)
-    given_segments = "segment" in df.columns
-    rows = conform(df, meta, keep=order_names)
-    if order_by:
-        rows = last_write_wins(rows, order_by).select(*meta.columns, *(["segment"] if given_segments else []))
-    elif not unique:
-        rows = unique_by_key(rows)
-    if not given_segments:
-        rows = rows.withColumn("segment", segment_of("key", meta.num_segments))
-    staged = stage(rows.select(*meta.columns, "segment"), "upsert")
+    staged = stage(_one_per_key(df, meta, order_by, unique), "upsert")
     summary = _summarize(staged, meta)
-    if (given_segments or not meta.by_hash) and summary["rows"]:
-        staged = _place_existing_keys(spark, path, staged, meta, _keys_fit_broadcast(summary))
+    if ("segment" in df.columns or not meta.by_hash) and summary["folders"]:
+        staged = _place_existing_keys(spark, path, staged, meta)
         summary = _summarize(staged, meta)
     touched = sorted(summary["folders"])
     if not touched:
         return 0
-    if meta.by_hash and not summary["by_hash"]:
-        meta = replace(meta, by_hash=False)
-        _write_meta(spark, path, meta)
 
     old = _scan_folders(spark, path, meta, touched).withColumn("_old", F.lit(True))
     new = staged.withColumn("_new", F.lit(True))
@@ -440,57 +415,38 @@ def upsert(
         cols = [F.when(take, n(c)).otherwise(o(c)).alias(c) for c in meta.columns if c != "key"]
     out = [F.col("key"), *cols, F.coalesce(o("segment"), n("segment")).alias("segment")]
 
-    if _rows_fit_broadcast(summary):
-        # The whole batch goes to every task.  One scan of the touched folders
-        # gives each old row its new value; the batch's keys not yet stored
-        # come from a scan of the key column alone, and join an empty old side
-        # so that the same column expressions apply.
-        updated = old.alias("o").join(F.broadcast(new).alias("n"), "key", "left_outer").select(*out)
-        stored_keys = old.select("key").join(F.broadcast(staged.select("key")), "key", "left_semi")
-        fresh = new.join(stored_keys, "key", "left_anti")
-        inserted = fresh.alias("n").join(old.where(F.lit(False)).alias("o"), "key", "left_outer").select(*out)
-        _write_folders(updated.unionByName(_rebalanced(inserted, meta)), path, meta, rebalance=False)
-    elif _keys_fit_broadcast(summary):
-        # The batch's keys go to every task: rows it does not touch are kept
-        # where they are read, and only the old rows of its keys meet the new
-        # rows in a join.
-        keys = F.broadcast(staged.select("key"))
-        kept = old.join(keys, "key", "left_anti").select(*meta.columns, "segment")
-        hits = old.join(keys, "key", "left_semi")
-        changed = hits.alias("o").join(new.alias("n"), "key", "right_outer").select(*out)
-        _write_folders(kept.unionByName(_rebalanced(changed, meta)), path, meta, rebalance=False)
-    else:
-        j = old.alias("o").join(new.alias("n"), "key", "full_outer")
-        _write_folders(j.select(*out), path, meta)
+    # Spark sends a small batch to every task, so that old rows meet it where
+    # they are read, and shuffles a large one.  Keys not yet stored join an
+    # empty old side, so that the same column expressions apply.
+    updated = old.alias("o").join(new.alias("n"), "key", "left_outer").select(*out)
+    stored_keys = old.select("key").join(staged.select("key"), "key", "left_semi")
+    fresh = new.join(stored_keys, "key", "left_anti")
+    inserted = fresh.alias("n").join(old.where(F.lit(False)).alias("o"), "key", "left_outer").select(*out)
+    _write_folders(updated.unionByName(inserted), path, meta)
+    _commit(spark, path, replace(meta.with_written(touched), by_hash=meta.by_hash and summary["by_hash"]))
     return len(touched)
 
 
-def _with_folder(df: DataFrame, meta: StoreMeta) -> DataFrame:
-    return df.withColumn("part", F.pmod("segment", F.lit(meta.folders)).cast("int"))
-
-
-def _rebalanced(df: DataFrame, meta: StoreMeta) -> DataFrame:
-    """Rows grouped into tasks by folder; adaptive execution splits a large folder and merges small ones."""
-    return _with_folder(df, meta).hint("rebalance", "part").drop("part")
-
-
-def _write_folders(df: DataFrame, path: str, meta: StoreMeta, mode: str = "dynamic", rebalance: bool = True) -> None:
-    """Replace the folders present in ``df`` and leave all others as they are.
+def _write_folders(df: DataFrame, path: str, meta: StoreMeta, rebalance: bool = True) -> None:
+    """Write each folder's rows into its generation not in use; nothing is visible until the commit.
 
     With ``rebalance``, rows are first grouped into tasks by folder, so each
-    task writes few files; without it, each task writes its rows as they
-    are, which suits rows read from one folder per task.  Rows are sorted by
+    task writes few files, and adaptive execution splits large folders and
+    merges small ones; without it, each task writes its rows as they are,
+    which suits rows read from one folder per task.  Rows are sorted by
     segment within each file.
     """
+    df = df.withColumn("part", F.pmod("segment", F.lit(meta.folders)).cast("int"))
     if rebalance:
-        df = _rebalanced(df, meta)
+        df = df.hint("rebalance", "part")
+    first_in_use = [p for p, gen in meta.current.items() if gen == 0]
     (
-        _with_folder(df, meta)
-        .sortWithinPartitions("part", "segment")
+        df.withColumn("gen", F.col("part").isin(first_in_use).cast("int"))
+        .sortWithinPartitions("part", "gen", "segment")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("part")
-        .parquet(_data_path(path))
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part", "gen")
+        .parquet(_data_path(path, meta))
     )
 
 
@@ -502,7 +458,9 @@ def load(df: DataFrame, path: str, order_by: Sequence[Column | str] | None = Non
     With ``drop_nulls`` rows with a null key or value are left out instead
     of failing the load.  Returns the number of folders written.  Loading
     into a new store without an order writes the rows straight into their
-    folders and then checks, on the keys alone, that each is there once.
+    folders and then checks, on the keys alone, that each is there once,
+    unless they are ``unique`` by construction.  The store exists only after
+    that, so a load that fails leaves none.
     """
     spark = df.sparkSession
     if drop_nulls:
@@ -511,69 +469,41 @@ def load(df: DataFrame, path: str, order_by: Sequence[Column | str] | None = Non
         return upsert(df, path, order_by=order_by, unique=unique)
     skip = set(_RESERVED) | {c for c in (order_by or ()) if isinstance(c, str)}
     schema = T.StructType([f for f in df.schema.fields if f.name not in skip])
-    meta = create_store(spark, path, schema, num_segments, folders)
-    if order_by:
-        return upsert(df, path, order_by=order_by)
-    return _load_new(df, path, meta, unique)
+    meta = _new_meta(schema, num_segments, folders)
+    rows = _one_per_key(df, meta, order_by, unique=True)
+    _write_folders(rows, path, meta)
+    written = _all_written(spark, path, meta)
+    summary = _summarize(written, meta)
+    meta = replace(meta.with_written(summary["folders"]), by_hash=summary["by_hash"])
+    if not order_by and not unique and written.groupBy("key").count().where("count > 1").limit(1).count():
+        places = written.groupBy("key").agg(F.min("segment").alias("segment"))
+        collapsed = stage(unique_by_key(written.select(*meta.columns)).join(places, "key"), "load")
+        _write_folders(collapsed, path, meta)
+        meta = replace(meta, current=dict.fromkeys(_summarize(collapsed, meta)["folders"], 1))
+    _commit(spark, path, meta)
+    return len(meta.current)
 
 
-def _load_new(df: DataFrame, path: str, meta: StoreMeta, unique: bool) -> int:
-    """Write rows into a new, empty store; repeated keys are collapsed afterwards."""
-    spark = df.sparkSession
-    rows = conform(df, meta)
-    if "segment" not in rows.columns:
-        rows = rows.withColumn("segment", segment_of("key", meta.num_segments))
-    _write_folders(rows, path, meta)
-    written = scan(spark, path)
-    check = (
-        written.groupBy("key")
-        .agg(
-            F.count(F.lit(1)).alias("c"),
-            F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)).alias("h"),
-            F.min(F.pmod("segment", F.lit(meta.folders))).alias("p"),
-        )
-        .agg(
-            F.max("c").alias("most"),
-            F.bool_and("h").alias("by_hash"),
-            F.count(F.lit(1)).alias("keys"),
-            F.count_distinct("p").alias("folders"),
-        )
-        .first()
-    )
-    if check["keys"] == 0:
-        return 0
-    if not check["by_hash"]:
-        _write_meta(spark, path, replace(meta, by_hash=False))
-    if check["most"] > 1:
-        if unique:
-            clear(spark, path)
-            raise ValueError(f"rows loaded as unique repeat keys; the store at {path} is left empty")
-        try:
-            collapsed = stage(unique_by_key(written.drop("segment")).join(
-                written.select("key", "segment").dropDuplicates(["key"]), "key"), "load")
-            _write_folders(collapsed, path, meta, mode="static")
-        except Exception:
-            clear(spark, path)
-            raise
-    return int(check["folders"])
+def _all_written(spark: SparkSession, path: str, meta: StoreMeta) -> DataFrame:
+    """Rows written for a new store that is not committed yet."""
+    return spark.read.schema(meta.full_schema()).parquet(_data_path(path, meta))
 
 
 def clear(spark: SparkSession, path: str) -> None:
     """Remove every entry; the store keeps its schema and stays readable and writable.
 
-    A static overwrite with no rows empties the data folder, which a dynamic
-    overwrite with no rows would leave untouched.
+    The entries are gone once the metadata names no folder.  Then a static
+    overwrite with no rows empties the data folder, which a dynamic overwrite
+    with no rows would leave untouched.
     """
-    meta = _require_meta(spark, path)
+    meta = _commit(spark, path, replace(_require_meta(spark, path), current={}, by_hash=True))
     (
         spark.createDataFrame([], meta.full_schema())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("part")
-        .parquet(_data_path(path))
+        .partitionBy("part", "gen")
+        .parquet(_data_path(path, meta))
     )
-    if not meta.by_hash:
-        _write_meta(spark, path, replace(meta, by_hash=True))
 
 
 def copy_store(spark: SparkSession, source: str, target: str, segments: Iterable[int] | None = None) -> int:
@@ -591,14 +521,8 @@ def copy_store(spark: SparkSession, source: str, target: str, segments: Iterable
     meta = read_meta(spark, source)
     if meta is None:
         return load(rows, target)
-    create_store(spark, target, meta.schema, meta.num_segments, meta.folders)
-    if not meta.by_hash:
-        _write_meta(spark, target, meta)
-    _write_folders(rows, target, meta, rebalance=False)
-    return _folders_present(spark, target)
-
-
-def _folders_present(spark: SparkSession, path: str) -> int:
-    """How many folders hold rows; only the folder column is read, so the scan reads file footers alone."""
-    meta = _require_meta(spark, path)
-    return _read_data(spark, path, meta).select("part").distinct().count()
\ No newline at end of file
+    copy = replace(_new_meta(meta.schema, meta.num_segments, meta.folders), by_hash=meta.by_hash)
+    _write_folders(rows, target, copy, rebalance=False)
+    folders = [row.part for row in _all_written(spark, target, copy).select("part").distinct().collect()]
+    _commit(spark, target, copy.with_written(folders))
+    return len(folders)

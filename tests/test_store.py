@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pytest
@@ -18,14 +19,14 @@ def _table(store_rows):
     return {r.key: r.value for r in store_rows}
 
 
-@pytest.fixture(params=["broadcast_rows", "broadcast_keys", "shuffle_both"])
-def join_path(request, monkeypatch):
-    """Run a test once per way an upsert can join: sending the batch, sending its keys, or shuffling both sides."""
-    if request.param != "broadcast_rows":
-        monkeypatch.setattr(kv, "BROADCAST_ROW_BYTES", 0)
-    if request.param == "shuffle_both":
-        monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 0)
-    return request.param
+@pytest.fixture(params=["broadcast", "shuffle"])
+def join_path(request, spark):
+    """Run a test once with small batches sent to every task and once with all joins shuffled."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, before if request.param == "broadcast" else "-1")
+    yield request.param
+    spark.conf.set(name, before)
 
 
 def test_upsert_sequence(spark, tmp_root, join_path):
@@ -121,7 +122,7 @@ def test_segment_scan_prunes_folders(spark, tmp_root):
     rows = spark.range(200).select(F.col("id").alias("key"), F.col("id").alias("value"))
     kv.load(rows, path)
     plan = plan_text(kv.scan(spark, path, [0, 5, 10]))
-    assert "PartitionFilters: [part#" in plan and "IN (0,5,10)" in plan
+    assert re.search(r"PartitionFilters: \[.*part#\d+ IN \(0,5,10\)", plan)
     assert "PushedFilters: [In(segment" in plan
 
 
@@ -175,7 +176,11 @@ def test_missing_store_is_an_error(spark, tmp_root):
         kv.clear(spark, os.path.join(tmp_root, "none"))
 
 
-def test_small_upsert_leaves_untouched_rows_unshuffled(spark, tmp_root, monkeypatch):
+def _files(path):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names)
+
+
+def test_small_upserts_broadcast_their_rows_and_keep_the_file_count(spark, tmp_root, monkeypatch):
     path = os.path.join(tmp_root, "s")
     kv.load(spark.range(300).select(F.col("id").alias("key"), F.col("id").alias("value")), path)
     plans = []
@@ -186,19 +191,43 @@ def test_small_upsert_leaves_untouched_rows_unshuffled(spark, tmp_root, monkeypa
         return write(df, *args, **kwargs)
 
     monkeypatch.setattr(kv, "_write_folders", spy)
-    kv.upsert(spark.createDataFrame([(5, 50), (1000, 1)], "key bigint, value bigint"), path)
+    loaded = _files(path)
+    for i in range(6):
+        kv.upsert(spark.createDataFrame([(5, 50 + i), (1000, i)], "key bigint, value bigint"), path)
     assert "BroadcastHashJoin" in plans[0] and "LeftOuter" in plans[0] and "FullOuter" not in plans[0]
-    store_scans = [b for b in plans[0].split("\n\n") if "Scan parquet" in b and f"{path}/data]" in b]
-    assert len(store_scans) == 2 and sum("ReadSchema: struct<key:bigint>" in b for b in store_scans) == 1
-    assert _table(kv.scan(spark, path).collect()) == {**{i: i for i in range(300)}, 5: 50, 1000: 1}
-    monkeypatch.setattr(kv, "BROADCAST_ROW_BYTES", 0)
-    kv.upsert(spark.createDataFrame([(6, 60)], "key bigint, value bigint"), path)
-    assert "BroadcastHashJoin" in plans[1] and "LeftAnti" in plans[1] and "FullOuter" not in plans[1]
-    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 0)
-    kv.upsert(spark.createDataFrame([(7, 70)], "key bigint, value bigint"), path)
-    assert "FullOuter" in plans[2] and "LeftAnti" not in plans[2]
-    got = _table(kv.scan(spark, path).collect())
-    assert got[6] == 60 and got[7] == 70 and len(got) == 301
+    assert _files(path) <= 2 * loaded
+    assert _table(kv.scan(spark, path).collect()) == {**{i: i for i in range(300)}, 5: 55, 1000: 5}
+
+
+def test_a_write_that_dies_before_its_commit_changes_nothing(spark, tmp_root, monkeypatch):
+    path = os.path.join(tmp_root, "s")
+    rows = spark.range(100).select(F.col("id").alias("key"), F.col("id").alias("value"))
+    kv.load(rows, path)
+    kv.upsert(rows.withColumn("value", F.col("value") + 1), path)
+    expected = {i: i + 1 for i in range(100)}
+
+    def die(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(kv, "_commit", die)
+        with pytest.raises(KeyboardInterrupt):
+            kv.upsert(spark.createDataFrame([(i, 0) for i in range(50, 150)], "key bigint, value bigint"), path)
+        with pytest.raises(KeyboardInterrupt):
+            kv.load(rows, os.path.join(tmp_root, "new"))
+    assert _table(kv.scan(spark, path).collect()) == expected
+    assert kv.read_meta(spark, os.path.join(tmp_root, "new")) is None
+    kv.upsert(spark.createDataFrame([(3, 0)], "key bigint, value bigint"), path)
+    assert _table(kv.scan(spark, path).collect()) == expected | {3: 0}
+
+
+def test_failed_first_load_leaves_no_store(spark, tmp_root):
+    path = os.path.join(tmp_root, "s")
+    with pytest.raises(Exception, match="different rows"):
+        kv.load(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "key string, value bigint"), path)
+    assert kv.read_meta(spark, path) is None
+    kv.load(spark.createDataFrame([("c", 1)], "key string, value bigint"), path)
+    assert _table(kv.scan(spark, path).collect()) == {"c": 1}
 
 
 def test_store_copy_is_map_only_and_keeps_given_segments(spark, tmp_root, monkeypatch):
@@ -255,11 +284,8 @@ _KEYS = ["", "a", "a ", "A", "\u00e9", "e\u0301", "\u4e2d", "b"]
         st.lists(st.tuples(st.sampled_from(_KEYS), st.integers(-5, 5)), min_size=0, max_size=12),
         min_size=1, max_size=3,
     ),
-    send=st.sampled_from(["rows", "keys", "nothing"]),
 )
-def test_upserts_match_a_dictionary(spark, tmp_root, monkeypatch, batches, send):
-    monkeypatch.setattr(kv, "BROADCAST_ROW_BYTES", 64 << 20 if send == "rows" else 0)
-    monkeypatch.setattr(kv, "BROADCAST_KEY_BYTES", 64 << 20 if send != "nothing" else 0)
+def test_upserts_match_a_dictionary(spark, tmp_root, batches):
     path = os.path.join(tmp_root, f"s-{uuid.uuid4().hex}")
     kv.create_store(spark, path, "key string, value bigint")
     model: dict[str, int] = {}
@@ -271,16 +297,3 @@ def test_upserts_match_a_dictionary(spark, tmp_root, monkeypatch, batches, send)
     got = kv.scan(spark, path).collect()
     assert len(got) == len({r.key for r in got})
     assert _table(got) == model
-
-
-def test_batch_size_estimate_counts_strings_and_nested_fields(spark, tmp_root):
-    path = os.path.join(tmp_root, "s")
-    meta = kv.create_store(spark, path, "key string, value struct<name:string,n:bigint,tags:array<string>>")
-    rows = spark.createDataFrame(
-        [("ab", ("xyz", 1, ["p", "q"])), ("é", (None, None, None))],
-        "key string, value struct<name:string,n:bigint,tags:array<string>>",
-    ).withColumn("segment", kv.segment_of("key"))
-    got = kv._summarize(rows, meta)
-    # key bytes 2 + 2; row bytes: "ab" 2 + "xyz" 3 + n 8 + '["p","q"]' 9, then "é" 2 + n 8
-    assert got["rows"] == 2 and got["key_bytes"] == 4
-    assert got["row_bytes"] == 2 + 3 + 8 + 9 + 2 + 8
