@@ -2,31 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvspark.workspace import stage
 
+#: Links that a task ties to their smallest nodes at a time.
+LINKS_AT_ONCE = 1 << 20
+
+
+def _tie(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """The nodes of some links, each with the smallest node it reaches by them; smallest nodes are left out."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = np.split(at, 2)
+    root = np.arange(len(nodes))
+    while (root[x] != root[y]).any():
+        least = np.minimum(root[x], root[y])
+        np.minimum.at(root, root[x], least)
+        np.minimum.at(root, root[y], least)
+        while (root != root[root]).any():
+            root = root[root]
+    tied = root != np.arange(len(nodes))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[tied]), pa.array(nodes[root[tied]])], ["a", "b"])
+
+
+def _tie_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append([batch.column(c).to_numpy() for c in ("a", "b")])
+        size += batch.num_rows
+        if size >= LINKS_AT_ONCE:
+            yield _tie(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            held, size = [], 0
+    if size:
+        yield _tie(*(np.concatenate(x) for x in zip(*held, strict=True)))
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node; a component is called by its smallest node.
 
-    ``links`` has integer columns ``a`` and ``b``.  Each round first ties the
-    larger neighbours of every node to its smallest neighbour, then the smaller
-    ones, until all nodes hang directly on the smallest node they can reach.
-    The number of rounds grows with the logarithm of the longest chain.
+    ``links`` has columns ``a`` and ``b`` of longs without nulls.  Each task
+    first ties the nodes of its own links to the smallest they reach.  While
+    nodes are left that hang on several others or on one that hangs itself, a
+    round ties the larger neighbours of every node to its smallest neighbour,
+    then the smaller ones.  The number of rounds grows with the logarithm of
+    the longest chain.
     """
-    links = stage(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    links = links.select("a", "b").filter("a != b").distinct()
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = stage(links.mapInArrow(_tie_links, "a long, b long"), "links")
+        ends = links.select(F.col("a").alias("node"), "b").union(links.select("b", F.lit(None).cast("long")))
+        hanging = ends.groupBy("node").agg(F.min("b").alias("least"), F.max("b").alias("most"), F.count_if(F.col("b").isNull()).alias("holds"))
+        if hanging.filter("least < most or (least is not null and holds > 0)").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b")).distinct()
+        both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        tied = larger.union(links.join(least, "a").select("a", F.col("least").alias("b"))).filter("a != b").distinct()
+        tied = stage(larger.union(links.join(least, "a").select("a", F.col("least").alias("b"))).filter("a != b").distinct(), "links")
         least = tied.groupBy("a").agg(F.min("b").alias("least"))
         smaller = tied.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stage(smaller.union(least.select("a", F.col("least").alias("b"))).filter("a != b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        before = now
+        links = smaller.union(least.select("a", F.col("least").alias("b"))).filter("a != b").distinct()

@@ -42,6 +42,8 @@ SMALL_GROUP = 6
 BUCKET_BYTES = 16 << 20
 #: Classes of a divided group that are compared in one task.
 BLOCK_CLASSES = 1000
+#: Rows of the filter that keeps texts without candidates out of the shuffle; it is broadcast, so this bounds its size.
+FILTER_ROWS = 1 << 20
 
 
 def shingle_sets(w: ta.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -204,6 +206,17 @@ def candidate_rows(docs: DataFrame, text: str, frequent: np.ndarray, buckets: in
     return rows.groupBy("bucket").applyInArrow(compare, "entry long, a long, b long")
 
 
+def _likely_asked(docs: DataFrame, key: str, asked: DataFrame) -> DataFrame:
+    """The documents whose ids are in ``asked`` and some others: a Bloom filter of 64 bits a row, of bounded size.
+
+    With too many ids for its size it lets all documents pass, and the join that follows shuffles them.
+    """
+    row = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_ROWS))
+    bit = lambda name: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(F.xxhash64(name), 32), F.lit(64)).cast("int"))
+    marks = asked.groupBy(row("id").alias("__row")).agg(F.bit_or(bit("id")).alias("__bits"))
+    return docs.join(F.broadcast(marks), (row(key) == F.col("__row")) & (F.col("__bits").bitwiseAND(bit(key)) != 0), "left_semi")
+
+
 def _verify(pairs: DataFrame, kinds: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Those of the pairs ``a, b`` of classes that are linked."""
     side = lambda s: kinds.select(F.col("class").alias(s), F.col("id").alias(f"id_{s}"), F.col("n_shingles").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"))
@@ -219,7 +232,7 @@ def _verify(pairs: DataFrame, kinds: DataFrame, docs: DataFrame, key: str, text:
     id_kind = docs.schema[key].dataType.simpleString()
     left = stage(described.mapInArrow(rule_out, f"a long, b long, id_a {id_kind}, id_b {id_kind}"), "candidates")
     asked = left.select(F.col("id_a").alias("id"), F.col("a").alias("class")).union(left.select("id_b", "b")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(asked, "id").select("class", "text")
+    texts = _likely_asked(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", asked).join(asked, "id").select("class", "text")
     both = left.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
