@@ -11,9 +11,10 @@ combinations of two neighbours in the order, which are much rarer than each.
 
 Classes that share an entry are candidates.  In a large group all are compared
 with one member first; comparisons between others follow only where the links
-found so far leave the group in several parts, so no link is lost and copies
-are not compared pair by pair.  Bitmaps rule out most other candidates, and the
-rest are verified on their texts.
+found so far leave the group in several parts, so copies are not compared pair
+by pair.  The components are exact, but links inside a part are not all looked
+for, so links can't be counted.  Bitmaps rule out most other candidates, and
+the rest are verified on their texts.
 """
 
 from __future__ import annotations
