@@ -41,7 +41,9 @@ TRIE_PHRASES = 1 << 21
 #: 64-bit words of the filter of frequent words or pairs.
 FILTER_ROWS = 1 << 20
 #: Word positions that a task looks at together.
-POSITIONS = 1 << 22
+POSITIONS = 1 << 20
+#: Rows that a task hands back at a time.
+_ROWS = 1 << 16
 
 _ENDS = ta.byte_table([(0x0A, 0x0D)] + [(ord(c), ord(c)) for c in ".,;:!?"])
 _WORDS = ~(_ENDS | ta.byte_table([(0x20, 0x20), (0x09, 0x09)]))
@@ -149,6 +151,11 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.frombuffer(b"".join([*held, bytes(24)]), np.uint64)
 
 
+def _sliced(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(columns[0]), _ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(x[at : at + _ROWS]) for x in columns], ["a", "b", "c", "n"])
+
+
 def _screen(runs: DataFrame, words: int, least: int, pairs: np.ndarray | None = None) -> DataFrame:
     """``a, b, c``: the phrases of so many words that may occur ``least`` times; ``c`` is 0 for pairs.
 
@@ -168,7 +175,7 @@ def _screen(runs: DataFrame, words: int, least: int, pairs: np.ndarray | None =
             at = at[first]
             third = run[at + 2] if words == 3 else np.zeros(len(at), np.uint64)
             columns = [run[at].view(np.int64), run[at + 1].view(np.int64), third.view(np.int64), np.minimum(n, least).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "c", "n"])
+            yield from _sliced(columns)
 
     seen = runs.mapInArrow(report, "a long, b long, c long, n int")
     return seen.groupBy("a", "b", "c").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("a", "b", "c")
@@ -194,7 +201,7 @@ def _count(runs: DataFrame, candidates: DataFrame) -> DataFrame:
                 trie.count(run, 3, counts)
             found = np.flatnonzero(counts[ends])
             columns = [*(phrases[found, i].view(np.int64) for i in range(3)), counts[ends[found]]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "c", "n"])
+            yield from _sliced(columns)
 
         sums = stage(runs.mapInArrow(match, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "phrases")
         shared.unpersist()
