@@ -42,6 +42,8 @@ TRIE_PHRASES = 1 << 21
 FILTER_ROWS = 1 << 20
 #: Word positions that a task looks at together.
 POSITIONS = 1 << 20
+#: Words of one row of the kept runs, about; Spark reads thousands of rows at a time.
+_ROW_WORDS = 1 << 10
 #: Rows that a task hands back at a time.
 _ROWS = 1 << 16
 
@@ -132,7 +134,10 @@ def _runs(docs: DataFrame, frequent: DataFrame) -> DataFrame:
             heads = np.cumsum(~joined[at])
             run = np.zeros(len(at) + (heads[-1] if len(at) else 0), np.uint64)
             run[np.arange(len(at)) + heads] = hashes[at]
-            yield pa.RecordBatch.from_arrays([pa.array([run.tobytes()], pa.binary())], ["run"])
+            starts = np.append(np.flatnonzero(run == 0), len(run))
+            cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, len(run) + _ROW_WORDS, _ROW_WORDS).clip(max=len(run)))])
+            rows = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * 8).astype(np.int32)), pa.py_buffer(run)])
+            yield pa.RecordBatch.from_arrays([rows], ["run"])
 
     return docs.mapInArrow(cut, "run binary")
 
