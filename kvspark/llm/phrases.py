@@ -41,9 +41,9 @@ TRIE_PHRASES = 1 << 21
 #: 64-bit words of the filter of frequent words or pairs.
 FILTER_ROWS = 1 << 20
 #: Word positions that a task looks at together.
-POSITIONS = 1 << 20
+POSITIONS = 1 << 19
 #: Words of one row of the kept runs, about; Spark reads thousands of rows at a time.
-_ROW_WORDS = 1 << 10
+_ROW_WORDS = 1 << 8
 #: Rows that a task hands back at a time.
 _ROWS = 1 << 16
 
