@@ -1,46 +1,38 @@
-"""Key-value stores kept as Parquet folders partitioned by groups of segments.
-
-A store is a folder holding ``_meta``, which has the schema and the segment
-layout, and ``data-*/part=P/gen=G/*.parquet`` with one row per key.  Every key
-lives in exactly one segment and every segment in exactly one folder
-(``P = segment % folders``), so a scan of a segment set is a folder filter
-that Spark prunes at planning time plus a pushed-down filter on the
-``segment`` column, and disjoint segment sets never read a row twice.  Rows
-are sorted by segment inside each file, so that filter skips row groups.
-
-Writes are upserts: new keys are inserted, the whole value of an existing key
-is replaced and every other key is kept.  An upsert evaluates its rows once
-into a staging table, finds the folders they touch, and rewrites only those.
+"""Key-value stores kept as plain Parquet folders.
+
+A store has one row per key.  Every key lives in one segment, and the files
+are partitioned by ``part``, the segment modulo the number of folders.  So a
+scan of some segments is a folder filter that Spark prunes at planning time
+plus a pushed-down filter on ``segment``.
+
+A write never changes files in use.  It joins the stored rows with the new
+ones, writes the result to a fresh folder and then appends a row with that
+folder's name to ``versions``.  The newest row names the store's folder, so a
+write that dies before it leaves the store as it was.  Folders of earlier
+versions stay until their owner removes them; :func:`earlier_folders` lists
+them.  A store has one writer at a time.
+
 Rows written together are collapsed to one per key first: by last write wins
 when an order is given, and otherwise repeated keys must carry equal rows.
-
-Each folder has two generations.  A write fills the one not in use and then
-commits all its folders at once, by a new version of the metadata that names
-the current generations.  A crash before that leaves the store as it was.
-Two versions of the metadata are kept, and a write replaces the older one.
-A store assumes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kvspark.workspace import stage
-
 SEGMENTS = 256
-# Physical folders per store by default: each holds the segments congruent
-# to its number, so rewriting one folder rewrites 1/16 of the store.
+# Folders that the segments are spread over by default.
 FOLDERS = 16
 _KEY_TYPES = (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-_RESERVED = ("segment", "part", "gen")
+_RESERVED = ("segment", "part")
+_VERSIONS = "version long, folder string, schema string, num_segments int, folders int"
 
 
 class SchemaMismatch(ValueError):
@@ -48,58 +40,21 @@ class SchemaMismatch(ValueError):
 
 
 @dataclass(frozen=True)
-class StoreMeta:
-    """What a store records about itself besides its rows.
-
-    ``by_hash`` is true while every row sits in the segment that
-    :func:`segment_of` gives for its key; an upsert then needs no lookup to
-    find where an existing key lives.  Stores loaded with segments of their
-    own keep them, and the flag turns false.  ``current`` has the generation
-    in use of each folder that holds rows, and ``data`` names their place.
-    """
+class Version:
+    """One state of a store: its folder, or None while it has no entries, and its layout."""
 
+    version: int
+    folder: str | None
     schema: T.StructType
     num_segments: int = SEGMENTS
-    by_hash: bool = True
     folders: int = FOLDERS
-    current: dict[int, int] = field(default_factory=dict)
-    data: str = field(default_factory=lambda: f"data-{uuid.uuid4().hex[:12]}")
-    version: int = 0
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
     def full_schema(self) -> T.StructType:
-        return T.StructType(
-            list(self.schema.fields)
-            + [T.StructField(c, T.IntegerType(), False) for c in _RESERVED]
-        )
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "schema": self.schema.jsonValue(),
-                "num_segments": self.num_segments,
-                "by_hash": self.by_hash,
-                "folders": self.folders,
-                "current": list(self.current.items()),
-                "data": self.data,
-                "version": self.version,
-            }
-        )
-
-    @staticmethod
-    def from_json(text: str) -> StoreMeta:
-        d = json.loads(text)
-        return StoreMeta(
-            T.StructType.fromJson(d["schema"]), d["num_segments"], d["by_hash"], d["folders"],
-            dict(d["current"]), d["data"], d["version"],
-        )
-
-    def with_written(self, folders: Iterable[int]) -> StoreMeta:
-        """The metadata once the generations just written to ``folders`` are in use."""
-        return replace(self, current=self.current | {p: 1 - self.current.get(p, 1) for p in folders})
+        return T.StructType([*self.schema.fields, *(T.StructField(c, T.IntegerType(), False) for c in _RESERVED)])
 
 
 def segment_of(key: Column | str, num_segments: int = SEGMENTS) -> Column:
@@ -108,44 +63,54 @@ def segment_of(key: Column | str, num_segments: int = SEGMENTS) -> Column:
     return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(num_segments)).cast("int")
 
 
-def _meta_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_meta"
-
-
-def _data_path(path: str, meta: StoreMeta) -> str:
-    return f"{path.rstrip('/')}/{meta.data}"
-
-
-def read_meta(spark: SparkSession, path: str) -> StoreMeta | None:
-    """The store's metadata, or None if ``path`` holds no store.
-
-    Read afresh each time, since another process may have written the store.
-    """
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """All versions of a store, read afresh since another process may have written it."""
     try:
-        versions = spark.read.option("ignoreMissingFiles", True).text(_meta_path(path)).select("value").collect()
+        return spark.read.schema(_VERSIONS).json(f"{path.rstrip('/')}/versions")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return max((StoreMeta.from_json(row[0]) for row in versions), key=lambda meta: meta.version, default=None)
 
 
-def _commit(spark: SparkSession, path: str, meta: StoreMeta) -> StoreMeta:
-    """Make ``meta`` the store's metadata; the version before it stays in the other slot."""
-    meta = replace(meta, version=meta.version + 1)
-    rows = spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1)
-    rows.write.mode("overwrite").text(f"{_meta_path(path)}/slot={meta.version % 2}")
-    return meta
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The version in use, or None if ``path`` holds no store."""
+    versions = _versions(spark, path)
+    row = versions.orderBy(F.desc("version")).first() if versions is not None else None
+    return None if row is None else Version(row[0], row[1], T.StructType.fromDDL(row[2]), row[3], row[4])
 
 
-def _require_meta(spark: SparkSession, path: str) -> StoreMeta:
-    meta = read_meta(spark, path)
-    if meta is None:
+def committed_folders(spark: SparkSession, path: str) -> DataFrame:
+    """``folder``: the name of every folder that is or was in use."""
+    versions = _versions(spark, path)
+    if versions is None:
         raise FileNotFoundError(f"no store at {path}")
-    return meta
+    return versions.select("folder").where("folder is not null")
 
 
-def _check_store_schema(schema: T.StructType) -> None:
+def earlier_folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of folders that were replaced; nothing reads them but scans that started before."""
+    now = _require_store(spark, path).folder
+    return [f"{path.rstrip('/')}/{row.folder}" for row in committed_folders(spark, path).collect() if row.folder != now]
+
+
+def _commit(spark: SparkSession, path: str, version: Version, folder: str | None) -> None:
+    """Append the row that puts ``folder`` into use."""
+    values = (version.version + 1, folder, version.schema.toDDL(), version.num_segments, version.folders)
+    names = [field.split()[0] for field in _VERSIONS.split(", ")]
+    row = spark.range(1, numPartitions=1).select(*(F.lit(v).alias(c) for c, v in zip(names, values, strict=True)))
+    row.write.mode("append").json(f"{path.rstrip('/')}/versions")
+
+
+def _require_store(spark: SparkSession, path: str) -> Version:
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no store at {path}")
+    return version
+
+
+def _new_version(schema: T.StructType, num_segments: int, folders: int) -> Version:
+    """The version before a new store's first one; checks its layout."""
     names = schema.fieldNames()
     if "key" not in names or "value" not in names:
         raise SchemaMismatch(f"a store needs key and value columns, got {names}")
@@ -154,37 +119,30 @@ def _check_store_schema(schema: T.StructType) -> None:
     for n in _RESERVED:
         if n in names:
             raise SchemaMismatch(f"{n} is kept by the store and cannot be a column")
+    if not 1 <= num_segments <= 1 << 16:
+        raise ValueError(f"segment count out of range: {num_segments}")
+    if not 1 <= folders <= num_segments:
+        raise ValueError(f"folder count out of range: {folders}")
+    schema = T.StructType([T.StructField(f.name, f.dataType, f.name != "key") for f in schema.fields])
+    return Version(0, None, schema, num_segments, folders)
 
 
 def create_store(spark: SparkSession, path: str, schema: T.StructType | str, num_segments: int = SEGMENTS,
-                 folders: int = FOLDERS) -> StoreMeta:
+                 folders: int = FOLDERS) -> None:
     """Create an empty store; fails if ``path`` already holds one.
 
     ``schema`` holds ``key``, ``value`` and any further columns kept per key.
     ``folders`` sets how many physical folders the segments are spread over.
     """
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    meta = _new_meta(schema, num_segments, folders)
-    if read_meta(spark, path) is not None:
+    first = _new_version(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, num_segments, folders)
+    if current_version(spark, path) is not None:
         raise FileExistsError(f"a store already exists at {path}")
-    return _commit(spark, path, meta)
-
-
-def _new_meta(schema: T.StructType, num_segments: int, folders: int) -> StoreMeta:
-    """Metadata of a store without rows, not written yet."""
-    schema = T.StructType([T.StructField(f.name, f.dataType, f.name != "key") for f in schema.fields])
-    _check_store_schema(schema)
-    if not 1 <= num_segments <= 1 << 16:
-        raise ValueError(f"segment count out of range: {num_segments}")
-    if not 1 <= folders <= num_segments:
-        raise ValueError(f"folder count out of range: {folders}")
-    return StoreMeta(schema, num_segments, True, folders)
+    _commit(spark, path, first, None)
 
 
 def store_schema(spark: SparkSession, path: str) -> T.StructType:
     """Key, value and further columns of the store at ``path``."""
-    return _require_meta(spark, path).schema
+    return _require_store(spark, path).schema
 
 
 def check_segments(segments: Iterable[int], num_segments: int = SEGMENTS) -> list[int]:
@@ -196,17 +154,12 @@ def check_segments(segments: Iterable[int], num_segments: int = SEGMENTS) -> lis
     return ids
 
 
-def _scan_folders(spark: SparkSession, path: str, meta: StoreMeta, folders: Iterable[int] | None = None) -> DataFrame:
-    """The rows in use of the given folders, or of all."""
-    wanted = set(meta.current) if folders is None else set(meta.current) & set(folders)
-    if not wanted:
-        return spark.createDataFrame([], meta.full_schema()).drop("part", "gen")
-    in_use = F.lit(False)
-    for gen in (0, 1):
-        parts = sorted(p for p in wanted if meta.current[p] == gen)
-        if parts:
-            in_use = in_use | (F.col("part").isin(parts) & (F.col("gen") == gen))
-    return spark.read.schema(meta.full_schema()).parquet(_data_path(path, meta)).where(in_use).drop("part", "gen")
+def _entries(spark: SparkSession, path: str, version: Version, folder: str | None = None) -> DataFrame:
+    """The rows of the version's folder, or of another one, with ``segment`` and ``part``."""
+    folder = folder or version.folder
+    if folder is None:
+        return spark.createDataFrame([], version.full_schema())
+    return spark.read.schema(version.full_schema()).parquet(f"{path.rstrip('/')}/{folder}")
 
 
 def scan(spark: SparkSession, path: str, segments: Iterable[int] | None = None) -> DataFrame:
@@ -216,20 +169,14 @@ def scan(spark: SparkSession, path: str, segments: Iterable[int] | None = None)
     ``segment`` columns; a segment filter is then a pushed-down row filter
     instead of a pruned folder list.
     """
-    meta = read_meta(spark, path)
-    if meta is None:
-        df = spark.read.parquet(path)
-        if segments is None:
-            return df
-        ids = check_segments(segments, SEGMENTS)
-        return df.where(F.col("segment").isin(ids)) if ids else df.limit(0)
-    if segments is None:
-        return _scan_folders(spark, path, meta)
-    ids = check_segments(segments, meta.num_segments)
-    if not ids:
-        return _scan_folders(spark, path, meta).limit(0)
-    folders = sorted({s % meta.folders for s in ids})
-    return _scan_folders(spark, path, meta, folders).where(F.col("segment").isin(ids))
+    version = current_version(spark, path)
+    rows = spark.read.parquet(path) if version is None else _entries(spark, path, version)
+    if segments is not None:
+        ids = check_segments(segments, SEGMENTS if version is None else version.num_segments)
+        if version is not None:
+            rows = rows.where(F.col("part").isin(sorted({s % version.folders for s in ids})))
+        rows = rows.where(F.col("segment").isin(ids)) if ids else rows.limit(0)
+    return rows if version is None else rows.drop("part")
 
 
 def _cast_or_fail(name: str, have: T.DataType, want: T.DataType) -> bool:
@@ -257,7 +204,7 @@ def _same_shape(have: T.DataType, want: T.DataType) -> bool:
     return have == want
 
 
-def conform(df: DataFrame, meta: StoreMeta, keep: Sequence[str] = ()) -> DataFrame:
+def conform(df: DataFrame, version: Version, keep: Sequence[str] = ()) -> DataFrame:
     """Check ``df`` against the store schema before any job runs.
 
     Raises :class:`SchemaMismatch` for a missing, unknown or differently typed
@@ -265,21 +212,21 @@ def conform(df: DataFrame, meta: StoreMeta, keep: Sequence[str] = ()) -> DataFra
     so a bad row aborts the write before anything is committed.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c in meta.columns if c not in have]
+    missing = [c for c in version.columns if c not in have]
     if missing:
-        raise SchemaMismatch(f"missing columns {missing}; the store holds {meta.columns}")
-    extra = [c for c in have if c not in meta.columns and c not in keep and c != "segment"]
+        raise SchemaMismatch(f"missing columns {missing}; the store holds {version.columns}")
+    extra = [c for c in have if c not in version.columns and c not in keep and c != "segment"]
     if extra:
-        raise SchemaMismatch(f"columns {extra} are not in the store, which holds {meta.columns}")
+        raise SchemaMismatch(f"columns {extra} are not in the store, which holds {version.columns}")
     out = []
-    for f in meta.schema.fields:
+    for f in version.schema.fields:
         c = F.col(f.name)
         if _cast_or_fail(f.name, have[f.name], f.dataType):
             c = c.cast(f.dataType)
         if f.name in ("key", "value"):
             c = F.coalesce(c, F.raise_error(F.lit(f"null {f.name} offered to a store")))
         out.append(c.alias(f.name))
-    out += [F.col(c) for c in keep if c not in meta.columns]
+    out += [F.col(c) for c in keep if c not in version.columns]
     if "segment" in have:
         out.append(F.col("segment").cast("int"))
     return df.select(*out)
@@ -319,37 +266,19 @@ def last_write_wins(df: DataFrame, order_by: Sequence[Column | str], key: str =
     return picked.select(key, "_row.*")
 
 
-def _summarize(staged: DataFrame, meta: StoreMeta):
-    """One pass over rows: the folders they fall in and whether all sit in their hash segment."""
-    return staged.agg(
-        F.collect_set(F.pmod("segment", F.lit(meta.folders))).alias("folders"),
-        F.coalesce(F.bool_and(F.col("segment") == segment_of("key", meta.num_segments)), F.lit(True)).alias("by_hash"),
-    ).first()
-
-
-def _place_existing_keys(spark: SparkSession, path: str, staged: DataFrame, meta: StoreMeta) -> DataFrame:
-    """Staged rows with each key the store already holds moved to the segment holding it."""
-    stored = _scan_folders(spark, path, meta).select("key", F.col("segment").alias("_stored"))
-    stored = stored.join(staged.select("key"), "key", "left_semi")
-    placed = staged.join(stored, "key", "left").select(*meta.columns, F.coalesce("_stored", "segment").alias("segment"))
-    return stage(placed, "upsert")
-
-
-def _one_per_key(df: DataFrame, meta: StoreMeta, order_by: Sequence[Column | str] | None, unique: bool) -> DataFrame:
+def _one_per_key(df: DataFrame, version: Version, order_by: Sequence[Column | str] | None, unique: bool) -> DataFrame:
     """Checked rows of the store's columns and ``segment``, collapsed to one per key unless ``unique``."""
     expressions = {f"_order{i}": c for i, c in enumerate(order_by or ()) if not isinstance(c, str)}
     df = df.withColumns(expressions) if expressions else df
     order_names = [c if isinstance(c, str) else f"_order{i}" for i, c in enumerate(order_by or ())]
-    rows = conform(df, meta, keep=order_names)
+    rows = conform(df, version, keep=order_names)
     if order_names:
         rows = last_write_wins(rows, order_names)
     elif not unique:
         rows = unique_by_key(rows)
-    return _with_segment(rows, meta).select(*meta.columns, "segment")
-
-
-def _with_segment(rows: DataFrame, meta: StoreMeta) -> DataFrame:
-    return rows if "segment" in rows.columns else rows.withColumn("segment", segment_of("key", meta.num_segments))
+    if "segment" not in rows.columns:
+        rows = rows.withColumn("segment", segment_of("key", version.num_segments))
+    return rows.select(*version.columns, "segment")
 
 
 MergeFn = Callable[[Callable[[str], Column], Callable[[str], Column]], dict[str, Column]]
@@ -362,8 +291,9 @@ def upsert(
     keep_newer: Sequence[str] | None = None,
     merge: MergeFn | None = None,
     unique: bool = False,
-) -> int:
-    """Write ``df`` into the store at ``path``; returns the number of folders rewritten.
+    before_commit: Callable[[str], None] | None = None,
+) -> None:
+    """Write ``df`` into the store at ``path``: insert new keys, replace the rows of stored ones, keep all others.
 
     * ``order_by``: rows of one key are collapsed to the greatest (last write
       wins); without it, a key offered twice with different rows fails.
@@ -375,24 +305,18 @@ def upsert(
       new key.
     * ``unique``: the rows have one per key by construction, e.g. the
       output of an aggregation by key, so no collapsing step is planned.
+    * ``before_commit`` gets the name of the written folder just before it
+      comes into use.  What it records under that name becomes valid with it,
+      see :func:`committed_folders`.
 
     Columns of ``df`` must match the store schema; ``order_by`` columns may be
     added.  A ``segment`` column, if present, places new keys; existing keys
     stay where they are.  Nothing is written unless every row is valid.
     """
     spark = df.sparkSession
-    meta = _require_meta(spark, path)
-    staged = stage(_one_per_key(df, meta, order_by, unique), "upsert")
-    summary = _summarize(staged, meta)
-    if ("segment" in df.columns or not meta.by_hash) and summary["folders"]:
-        staged = _place_existing_keys(spark, path, staged, meta)
-        summary = _summarize(staged, meta)
-    touched = sorted(summary["folders"])
-    if not touched:
-        return 0
-
-    old = _scan_folders(spark, path, meta, touched).withColumn("_old", F.lit(True))
-    new = staged.withColumn("_new", F.lit(True))
+    version = _require_store(spark, path)
+    new = _one_per_key(df, version, order_by, unique).withColumn("_new", F.lit(True))
+    old = _entries(spark, path, version).drop("part").withColumn("_old", F.lit(True))
     is_new = F.col("n._new").isNotNull()
 
     def o(c: str) -> Column:
@@ -401,128 +325,90 @@ def upsert(
     def n(c: str) -> Column:
         return F.col(f"n.{c}")
 
-    if merge is not None:
-        merged = merge(o, n)
-        cols = [F.when(is_new, merged[c] if c in merged else n(c)).otherwise(o(c)).alias(c)
-                for c in meta.columns if c != "key"]
-    else:
-        take = is_new
-        if keep_newer:
-            # A missing order value is older than any present one.
-            older = F.struct(*[x for c in keep_newer for x in (o(c).isNotNull(), o(c))])
-            newer = F.struct(*[x for c in keep_newer for x in (n(c).isNotNull(), n(c))])
-            take = is_new & (F.col("o._old").isNull() | (newer > older))
-        cols = [F.when(take, n(c)).otherwise(o(c)).alias(c) for c in meta.columns if c != "key"]
-    out = [F.col("key"), *cols, F.coalesce(o("segment"), n("segment")).alias("segment")]
-
-    # Spark sends a small batch to every task, so that old rows meet it where
-    # they are read, and shuffles a large one.  Keys not yet stored join an
-    # empty old side, so that the same column expressions apply.
-    updated = old.alias("o").join(new.alias("n"), "key", "left_outer").select(*out)
-    stored_keys = old.select("key").join(staged.select("key"), "key", "left_semi")
-    fresh = new.join(stored_keys, "key", "left_anti")
-    inserted = fresh.alias("n").join(old.where(F.lit(False)).alias("o"), "key", "left_outer").select(*out)
-    _write_folders(updated.unionByName(inserted), path, meta)
-    _commit(spark, path, replace(meta.with_written(touched), by_hash=meta.by_hash and summary["by_hash"]))
-    return len(touched)
-
-
-def _write_folders(df: DataFrame, path: str, meta: StoreMeta, rebalance: bool = True) -> None:
-    """Write each folder's rows into its generation not in use; nothing is visible until the commit.
-
-    With ``rebalance``, rows are first grouped into tasks by folder, so each
-    task writes few files, and adaptive execution splits large folders and
-    merges small ones; without it, each task writes its rows as they are,
-    which suits rows read from one folder per task.  Rows are sorted by
-    segment within each file.
+    merged = merge(o, n) if merge is not None else {}
+    if keep_newer:
+        # A missing order value is older than any present one.
+        older = F.struct(*[x for c in keep_newer for x in (o(c).isNotNull(), o(c))])
+        newer = F.struct(*[x for c in keep_newer for x in (n(c).isNotNull(), n(c))])
+        is_new = is_new & (F.col("o._old").isNull() | (newer > older))
+    values = [F.when(is_new, merged.get(c, n(c))).otherwise(o(c)).alias(c) for c in version.columns if c != "key"]
+    rows = old.alias("o").join(new.alias("n"), "key", "full_outer")
+    rows = rows.select("key", *values, F.coalesce(o("segment"), n("segment")).alias("segment"))
+    folder = _write(rows, path, version)
+    if before_commit is not None:
+        before_commit(folder)
+    _commit(spark, path, version, folder)
+
+
+def rewrite(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a store's entries by ``change(entries)``, which must keep the columns and one row per key."""
+    version = _require_store(spark, path)
+    rows = change(_entries(spark, path, version).drop("part"))
+    _commit(spark, path, version, _write(conform(rows, version), path, version))
+
+
+def _write(rows: DataFrame, path: str, version: Version, rebalance: bool = True) -> str:
+    """Write rows with their segments into a fresh folder and return its name.
+
+    With ``rebalance``, rows are grouped into tasks by part, and adaptive
+    execution splits large parts and merges small ones, so that files have an
+    even size; without it, each task writes its rows as they are, which suits
+    rows read from one part per task.  Rows are sorted by segment within each
+    file, so that a segment filter skips row groups.
     """
-    df = df.withColumn("part", F.pmod("segment", F.lit(meta.folders)).cast("int"))
+    folder = f"data-{uuid.uuid4().hex[:12]}"
+    rows = rows.withColumn("part", F.pmod("segment", F.lit(version.folders)).cast("int"))
     if rebalance:
-        df = df.hint("rebalance", "part")
-    first_in_use = [p for p, gen in meta.current.items() if gen == 0]
-    (
-        df.withColumn("gen", F.col("part").isin(first_in_use).cast("int"))
-        .sortWithinPartitions("part", "gen", "segment")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part", "gen")
-        .parquet(_data_path(path, meta))
-    )
+        rows = rows.hint("rebalance", "part")
+    rows.sortWithinPartitions("part", "segment").write.partitionBy("part").parquet(f"{path.rstrip('/')}/{folder}")
+    return folder
 
 
 def load(df: DataFrame, path: str, order_by: Sequence[Column | str] | None = None,
          num_segments: int = SEGMENTS, drop_nulls: bool = False, unique: bool = False,
-         folders: int = FOLDERS) -> int:
+         folders: int = FOLDERS) -> None:
     """Upsert ``df`` into the store at ``path``, creating it with ``df``'s schema if needed.
 
     With ``drop_nulls`` rows with a null key or value are left out instead
-    of failing the load.  Returns the number of folders written.  Loading
-    into a new store without an order writes the rows straight into their
-    folders and then checks, on the keys alone, that each is there once,
+    of failing the load.  Loading into a new store without an order writes the
+    rows first and then checks, on the keys alone, that each is there once,
     unless they are ``unique`` by construction.  The store exists only after
     that, so a load that fails leaves none.
     """
     spark = df.sparkSession
     if drop_nulls:
         df = df.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    if read_meta(spark, path) is not None:
-        return upsert(df, path, order_by=order_by, unique=unique)
-    skip = set(_RESERVED) | {c for c in (order_by or ()) if isinstance(c, str)}
-    schema = T.StructType([f for f in df.schema.fields if f.name not in skip])
-    meta = _new_meta(schema, num_segments, folders)
-    rows = _one_per_key(df, meta, order_by, unique=True)
-    _write_folders(rows, path, meta)
-    written = _all_written(spark, path, meta)
-    summary = _summarize(written, meta)
-    meta = replace(meta.with_written(summary["folders"]), by_hash=summary["by_hash"])
-    if not order_by and not unique and written.groupBy("key").count().where("count > 1").limit(1).count():
-        places = written.groupBy("key").agg(F.min("segment").alias("segment"))
-        collapsed = stage(unique_by_key(written.select(*meta.columns)).join(places, "key"), "load")
-        _write_folders(collapsed, path, meta)
-        meta = replace(meta, current=dict.fromkeys(_summarize(collapsed, meta)["folders"], 1))
-    _commit(spark, path, meta)
-    return len(meta.current)
-
-
-def _all_written(spark: SparkSession, path: str, meta: StoreMeta) -> DataFrame:
-    """Rows written for a new store that is not committed yet."""
-    return spark.read.schema(meta.full_schema()).parquet(_data_path(path, meta))
+    if current_version(spark, path) is not None:
+        upsert(df, path, order_by=order_by, unique=unique)
+        return
+    skip = {*_RESERVED, *(c for c in (order_by or ()) if isinstance(c, str))}
+    version = _new_version(T.StructType([f for f in df.schema.fields if f.name not in skip]), num_segments, folders)
+    folder = _write(_one_per_key(df, version, order_by, unique=True), path, version)
+    if not order_by and not unique:
+        written = _entries(spark, path, version, folder).drop("part")
+        if not written.groupBy("key").count().where("count > 1").isEmpty():
+            places = written.groupBy("key").agg(F.min("segment").alias("segment"))
+            folder = _write(unique_by_key(written.select(*version.columns)).join(places, "key"), path, version)
+    _commit(spark, path, version, folder)
 
 
 def clear(spark: SparkSession, path: str) -> None:
-    """Remove every entry; the store keeps its schema and stays readable and writable.
-
-    The entries are gone once the metadata names no folder.  Then a static
-    overwrite with no rows empties the data folder, which a dynamic overwrite
-    with no rows would leave untouched.
-    """
-    meta = _commit(spark, path, replace(_require_meta(spark, path), current={}, by_hash=True))
-    (
-        spark.createDataFrame([], meta.full_schema())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("part", "gen")
-        .parquet(_data_path(path, meta))
-    )
+    """Remove every entry; the store keeps its schema and stays readable and writable."""
+    _commit(spark, path, _require_store(spark, path), None)
 
 
-def copy_store(spark: SparkSession, source: str, target: str, segments: Iterable[int] | None = None) -> int:
+def copy_store(spark: SparkSession, source: str, target: str, segments: Iterable[int] | None = None) -> None:
     """Copy every entry of ``source``, a store or a keyed table, into ``target``.
 
     With ``segments``, only the entries of those segments are copied.  Keys
     keep their segments.  The target is created with the source schema when
     missing; copying again changes nothing.  A store copied into a new store
     is a map-only job: its keys are unique already and each scan task reads
-    one folder, so rows are written as they are read.
+    one part, so rows are written as they are read.
     """
     rows = scan(spark, source, segments)
-    if read_meta(spark, target) is not None:
-        return upsert(rows, target)
-    meta = read_meta(spark, source)
-    if meta is None:
-        return load(rows, target)
-    copy = replace(_new_meta(meta.schema, meta.num_segments, meta.folders), by_hash=meta.by_hash)
-    _write_folders(rows, target, copy, rebalance=False)
-    folders = [row.part for row in _all_written(spark, target, copy).select("part").distinct().collect()]
-    _commit(spark, target, copy.with_written(folders))
-    return len(folders)
+    version = current_version(spark, source)
+    if version is None or current_version(spark, target) is not None:
+        load(rows, target)
+        return
+    _commit(spark, target, replace(version, version=0), _write(rows, target, version, rebalance=False))

@@ -1,15 +1,12 @@
-"""Streaming jobs that keep stores up to date as new entries arrive.
+"""Streaming jobs that keep results up to date as new entries arrive.
 
 Entries arrive as Parquet files in a source folder and are read with
-Structured Streaming.  Each micro-batch is applied to a store with an upsert
-that is idempotent by construction, so a batch replayed after a crash or a
-restart from the saved progress changes nothing:
-
-* counting stores keep, per key, the id of the last batch added in; a
-  batch whose id is not newer than the stored one adds nothing;
-* the write-log upsert keeps the write order of each stored value, and a
-  write replaces it only when strictly newer, so late and redelivered
-  writes are ignored.
+Structured Streaming.  Each micro-batch appends only its own rows, counts or
+writes, to a folder of Parquet files, so its cost follows its own size and not
+that of the result.  Spark's file sink records which files belong to a
+finished batch, so a batch that is replayed after a crash or a restart counts
+once.  Reading combines the rows per key: counts are added up, and of several
+writes the last one stands, whatever order they came in.
 
 Progress is saved in ``checkpoint``; the next start resumes after the last
 committed batch.
@@ -19,134 +16,89 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kvspark.operators.aggregate import count_by, word_count
-from kvspark.operators.writes import WRITE_ORDER
-from kvspark.sources import store as kv
+from kvspark.functions.text import tokenize
+from kvspark.operators.writes import WRITE_ORDER, last_writes
 
-BatchFn = Callable[[DataFrame, int], None]
+COUNTS = "key string, n long"
 
 
-def run_stream(
+def append_stream(
     spark: SparkSession,
     source: str,
     schema: T.StructType,
+    target: str,
     checkpoint: str,
-    apply: BatchFn,
+    convert: Callable[[DataFrame], DataFrame],
     *,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Stream the Parquet files of ``source`` through ``apply(batch, batch_id)``.
+    """Append ``convert`` of the Parquet files that arrive in ``source`` to ``target``.
 
     Without ``processing_time`` the stream takes everything available, in
     batches of at most ``max_files_per_trigger`` files, and stops; with it,
-    the stream keeps running and the returned query must be stopped.
+    the stream keeps running and the returned query must be stopped.  One
+    target belongs to one checkpoint.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.load(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = convert(reader.load(source)).writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
+    query = writer.start(target)
     if not processing_time:
         query.awaitTermination()
     return query
 
 
-def _counting_merge(value: Callable[[Column, Column], Column]):
-    """Merge adding a batch's counts once: a batch not newer than the stored one adds nothing."""
-
-    def merge(o, n):
-        applied = o("batch") >= n("batch")
-        return {
-            "value": F.when(applied, o("value")).otherwise(value(o("value"), n("value"))),
-            "batch": F.greatest(o("batch"), n("batch")),
-            "stream": n("stream"),
-        }
-
-    return merge
-
-
-def _add_counts(old: Column, new: Column) -> Column:
-    return F.coalesce(old, F.lit(0)) + new
-
-
-def _add_count_records(old: Column, new: Column) -> Column:
-    return F.struct((F.coalesce(old.getField("count"), F.lit(0)) + new.getField("count")).alias("count"))
-
+def _appended(spark: SparkSession, target: str, schema: str | T.StructType) -> DataFrame:
+    """All rows of finished batches; none before the first."""
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-WORD_STORE_SCHEMA = "key string, value bigint, batch bigint, stream string"
-CATEGORY_STORE_SCHEMA = "key string, value struct<count:bigint>, batch bigint, stream string"
 
+def _ones(entries: DataFrame, key: Column) -> DataFrame:
+    return entries.select(key.alias("key"), F.lit(1).cast("long").alias("n")).where("key is not null")
 
-def _ensure_store(spark: SparkSession, store: str, schema: str, checkpoint: str) -> None:
-    """Create the store, or check that only this checkpoint has fed it.
 
-    Batch numbers tell replayed batches from new ones only within one
-    checkpoint, so counts from a second one can't be added safely.
-    """
-    if kv.read_meta(spark, store) is None:
-        kv.create_store(spark, store, schema)
-        return
-    other = kv.scan(spark, store).filter(F.col("stream") != checkpoint).select("stream").first()
-    if other:
-        raise ValueError(f"the store {store} is fed by the stream with checkpoint {other[0]}")
-
-
-def stream_word_counts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
+def stream_word_counts(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
                        **options) -> StreamingQuery:
-    """Keep a word store counting the tokens of phrase entries streamed from ``source``."""
-    _ensure_store(spark, store, WORD_STORE_SCHEMA, checkpoint)
-    merge = _counting_merge(_add_counts)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = word_count(batch).select(
-            F.col("word").alias("key"), F.col("n").alias("value"), F.lit(batch_id).cast("bigint").alias("batch"), F.lit(checkpoint).alias("stream")
-        )
-        kv.upsert(counts, store, merge=merge, unique=True)
+    """Keep counting the tokens of phrase entries streamed from ``source``; read them with :func:`streamed_counts`."""
+    return append_stream(spark, source, schema, target, checkpoint, lambda entries: _ones(entries, F.explode(tokenize("value"))), **options)
 
-    return run_stream(spark, source, schema, checkpoint, apply, **options)
 
-
-def stream_category_counts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
+def stream_category_counts(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
                            **options) -> StreamingQuery:
-    """Keep a category store counting the web page entries streamed from ``source``."""
-    _ensure_store(spark, store, CATEGORY_STORE_SCHEMA, checkpoint)
-    merge = _counting_merge(_add_count_records)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = count_by(batch, "value.category", name="key", count="n").select(
-            "key", F.struct(F.col("n").alias("count")).alias("value"), F.lit(batch_id).cast("bigint").alias("batch"), F.lit(checkpoint).alias("stream")
-        )
-        kv.upsert(counts, store, merge=merge, unique=True)
+    """Keep counting web page entries per category; read the counts with :func:`streamed_counts`."""
+    return append_stream(spark, source, schema, target, checkpoint, lambda entries: _ones(entries, F.col("value.category")), **options)
 
-    return run_stream(spark, source, schema, checkpoint, apply, **options)
 
+def streamed_counts(spark: SparkSession, target: str) -> DataFrame:
+    """``key, value``: the counts of all finished batches."""
+    return _appended(spark, target, COUNTS).groupBy("key").agg(F.sum("n").alias("value"))
 
-def stream_upserts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
-                   **options) -> StreamingQuery:
-    """Apply a write log streamed from ``source`` to a store holding each key's write order.
 
-    The store must hold ``key, value, written_at, write_id``; a stored value
-    is replaced only by a strictly later write.
-    """
-    order = list(WRITE_ORDER)
+def stream_writes(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
+                  **options) -> StreamingQuery:
+    """Keep the write log streamed from ``source``; read its outcome with :func:`streamed_store`."""
+    return append_stream(spark, source, schema, target, checkpoint, lambda log: log.select("key", "value", *WRITE_ORDER), **options)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        writes = batch.select("key", "value", *order)
-        kv.upsert(writes, store, order_by=order, keep_newer=order)
 
-    return run_stream(spark, source, schema, checkpoint, apply, **options)
+def streamed_store(spark: SparkSession, base: DataFrame, target: str) -> DataFrame:
+    """``key, value``: the entries of ``base`` with the last of each key's streamed writes applied."""
+    written = _appended(spark, target, T.StructType([base.schema["key"], base.schema["value"], *_ORDER_FIELDS]))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in _ORDER_FIELDS]
+    return last_writes(base.select("key", "value", *missing).unionByName(written)).select("key", "value")
 
 
-def with_write_order(entries: DataFrame) -> DataFrame:
-    """Store rows with an empty write order, older than any write, for a store fed by :func:`stream_upserts`."""
-    return entries.select(
-        "key", "value", F.lit(None).cast("timestamp_ntz").alias("written_at"), F.lit(None).cast("bigint").alias("write_id"),
-        *(["segment"] if "segment" in entries.columns else []),
-    )
+_ORDER_FIELDS = [T.StructField("written_at", T.TimestampNTZType()), T.StructField("write_id", T.LongType())]

@@ -38,7 +38,7 @@ def test_upsert_sequence(spark, tmp_root, join_path):
     assert _table(kv.scan(spark, path).collect()) == {"a": 1, "b": 5, "c": 3}
     kv.upsert(update, path, order_by=["seq"])
     assert _table(kv.scan(spark, path).collect()) == {"a": 1, "b": 5, "c": 3}
-    assert kv.upsert(update.limit(0), path, order_by=["seq"]) == 0
+    kv.upsert(update.limit(0), path, order_by=["seq"])
     assert _table(kv.scan(spark, path).collect()) == {"a": 1, "b": 5, "c": 3}
     kv.clear(spark, path)
     empty = kv.scan(spark, path)
@@ -176,26 +176,34 @@ def test_missing_store_is_an_error(spark, tmp_root):
         kv.clear(spark, os.path.join(tmp_root, "none"))
 
 
-def _files(path):
-    return sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names)
-
-
-def test_small_upserts_broadcast_their_rows_and_keep_the_file_count(spark, tmp_root, monkeypatch):
-    path = os.path.join(tmp_root, "s")
-    kv.load(spark.range(300).select(F.col("id").alias("key"), F.col("id").alias("value")), path)
+def _spy_on_writes(monkeypatch):
     plans = []
-    write = kv._write_folders
+    write = kv._write
 
     def spy(df, *args, **kwargs):
         plans.append(plan_text(df))
         return write(df, *args, **kwargs)
 
-    monkeypatch.setattr(kv, "_write_folders", spy)
+    monkeypatch.setattr(kv, "_write", spy)
+    return plans
+
+
+def _files(path):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names)
+
+
+def test_upserts_join_once_and_keep_the_file_count(spark, tmp_root, monkeypatch):
+    path = os.path.join(tmp_root, "s")
+    kv.load(spark.range(300).select(F.col("id").alias("key"), F.col("id").alias("value")), path)
     loaded = _files(path)
+    plans = _spy_on_writes(monkeypatch)
     for i in range(6):
         kv.upsert(spark.createDataFrame([(5, 50 + i), (1000, i)], "key bigint, value bigint"), path)
-    assert "BroadcastHashJoin" in plans[0] and "LeftOuter" in plans[0] and "FullOuter" not in plans[0]
-    assert _files(path) <= 2 * loaded
+    tree = plans[-1].split("\n\n")[0]
+    assert tree.count("Join") == 1 and tree.count("Scan parquet") == 1
+    earlier = kv.earlier_folders(spark, path)
+    assert len(earlier) == 6
+    assert _files(path) - sum(_files(folder) for folder in earlier) <= 2 * loaded
     assert _table(kv.scan(spark, path).collect()) == {**{i: i for i in range(300)}, 5: 55, 1000: 5}
 
 
@@ -216,16 +224,23 @@ def test_a_write_that_dies_before_its_commit_changes_nothing(spark, tmp_root, mo
         with pytest.raises(KeyboardInterrupt):
             kv.load(rows, os.path.join(tmp_root, "new"))
     assert _table(kv.scan(spark, path).collect()) == expected
-    assert kv.read_meta(spark, os.path.join(tmp_root, "new")) is None
+    assert kv.current_version(spark, os.path.join(tmp_root, "new")) is None
     kv.upsert(spark.createDataFrame([(3, 0)], "key bigint, value bigint"), path)
     assert _table(kv.scan(spark, path).collect()) == expected | {3: 0}
 
 
+def test_rewrite_changes_values_in_place(spark, tmp_root):
+    path = os.path.join(tmp_root, "s")
+    kv.load(spark.createDataFrame([(1, "a", 200), (2, "b", 7)], "key bigint, value string, segment int"), path)
+    kv.rewrite(spark, path, lambda rows: rows.withColumn("value", F.upper("value")))
+    assert {tuple(r) for r in kv.scan(spark, path).collect()} == {(1, "A", 200), (2, "B", 7)}
+
+
 def test_failed_first_load_leaves_no_store(spark, tmp_root):
     path = os.path.join(tmp_root, "s")
     with pytest.raises(Exception, match="different rows"):
         kv.load(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "key string, value bigint"), path)
-    assert kv.read_meta(spark, path) is None
+    assert kv.current_version(spark, path) is None
     kv.load(spark.createDataFrame([("c", 1)], "key string, value bigint"), path)
     assert _table(kv.scan(spark, path).collect()) == {"c": 1}
 
@@ -236,39 +251,20 @@ def test_store_copy_is_map_only_and_keeps_given_segments(spark, tmp_root, monkey
     rows = spark.range(120).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"),
                                    (F.col("id") % 7).cast("int").alias("segment"))
     kv.load(rows, src)
-    plans = []
-    write = kv._write_folders
-
-    def spy(df, *args, **kwargs):
-        plans.append(plan_text(df))
-        return write(df, *args, **kwargs)
-
-    monkeypatch.setattr(kv, "_write_folders", spy)
-    assert kv.copy_store(spark, src, dst) == 7
+    plans = _spy_on_writes(monkeypatch)
+    kv.copy_store(spark, src, dst)
     assert "Exchange" not in plans[0]
     assert bag(kv.scan(spark, dst).collect()) == bag(kv.scan(spark, src).collect())
-    assert kv.read_meta(spark, dst).by_hash is False
     kv.upsert(spark.createDataFrame([(3, 0)], "key bigint, value bigint"), dst)
     assert kv.scan(spark, dst).where("key = 3").select("segment").first()[0] == 3
 
 
-def test_small_upsert_finds_existing_segments_without_shuffling_the_store(spark, tmp_root, monkeypatch):
+def test_upserted_keys_stay_in_the_segments_they_were_given(spark, tmp_root):
     path = os.path.join(tmp_root, "s")
     rows = spark.range(200).select(F.col("id").alias("key"), F.col("id").alias("value"),
                                    (F.col("id") % 5).cast("int").alias("segment"))
     kv.load(rows, path)
-    assert kv.read_meta(spark, path).by_hash is False
-    plans = []
-    stage = kv.stage
-
-    def spy(df, *args, **kwargs):
-        plans.append(plan_text(df))
-        return stage(df, *args, **kwargs)
-
-    monkeypatch.setattr(kv, "stage", spy)
     kv.upsert(spark.createDataFrame([(7, 70), (900, 9)], "key bigint, value bigint"), path)
-    lookup = plans[1]
-    assert "BroadcastHashJoin" in lookup and "LeftSemi" in lookup
     got = {r.key: (r.value, r.segment) for r in kv.scan(spark, path).collect()}
     assert got[7] == (70, 2)
     assert got[900][0] == 9 and len(got) == 201

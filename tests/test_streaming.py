@@ -1,67 +1,55 @@
-"""Streaming stores reach the batch result across a stop and restart."""
+"""Streamed results reach the batch result across a stop and restart, and each batch writes only its own rows."""
 
 from __future__ import annotations
 
 import os
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from kvspark.operators.aggregate import word_count
-from kvspark.sources import store as kv
-from kvspark.streaming.jobs import stream_upserts, stream_word_counts, with_write_order
+from kvspark.streaming.jobs import stream_category_counts, stream_word_counts, stream_writes, streamed_counts, streamed_store
+
+
+def _rows(path):
+    return sum(os.path.getsize(os.path.join(d, n)) for d, _, names in os.walk(path) for n in names if n.endswith(".parquet"))
 
 
 def test_word_counts_survive_restart(spark, tmp_root):
-    phrases = spark.createDataFrame([(i, f"w{i % 13} w{i % 7} x") for i in range(400)], "key bigint, value string")
-    src = os.path.join(tmp_root, "src")
-    store = os.path.join(tmp_root, "store")
-    ckpt = os.path.join(tmp_root, "ckpt")
+    phrases = spark.createDataFrame([(i, f"w{i % 13} w{i % 7}  x x\t") for i in range(400)] + [(900, ""), (901, " ")], "key bigint, value string")
+    src, counts, ckpt = (os.path.join(tmp_root, name) for name in ("src", "counts", "ckpt"))
+    assert streamed_counts(spark, counts).collect() == []
     first = phrases.where(F.col("key") < 250)
     first.repartition(3).write.parquet(src)
-    stream_word_counts(spark, src, phrases.schema, store, ckpt, max_files_per_trigger=1)
-    stream_word_counts(spark, src, phrases.schema, store, ckpt, max_files_per_trigger=1)
+    stream_word_counts(spark, src, phrases.schema, counts, ckpt, max_files_per_trigger=1)
+    stream_word_counts(spark, src, phrases.schema, counts, ckpt, max_files_per_trigger=1)
     phrases.where(F.col("key") >= 250).repartition(2).write.mode("append").parquet(src)
-    stream_word_counts(spark, src, phrases.schema, store, ckpt, max_files_per_trigger=1)
-    got = {r.key: r.value for r in kv.scan(spark, store).collect()}
-    want = {r.word: r.n for r in word_count(phrases).collect()}
-    assert got == want
-
-
-def test_counts_of_a_second_checkpoint_are_refused(spark, tmp_root):
-    src, store = os.path.join(tmp_root, "phrases"), os.path.join(tmp_root, "words")
-    phrases = spark.createDataFrame([(1, "x y"), (2, "x")], "key bigint, value string")
-    phrases.write.parquet(src)
-    stream_word_counts(spark, src, phrases.schema, store, os.path.join(tmp_root, "first"))
-    with pytest.raises(ValueError, match="fed by the stream"):
-        stream_word_counts(spark, src, phrases.schema, store, os.path.join(tmp_root, "second"))
-    assert {r.key: r.value for r in kv.scan(spark, store).collect()} == {"x": 2, "y": 1}
-
+    stream_word_counts(spark, src, phrases.schema, counts, ckpt, max_files_per_trigger=1)
+    got = {r.key: r.value for r in streamed_counts(spark, counts).collect()}
+    assert got == {r.word: r.n for r in word_count(phrases).collect()}
 
-def test_replayed_batch_adds_nothing(spark, tmp_root):
-    store = os.path.join(tmp_root, "store")
-    kv.create_store(spark, store, "key string, value bigint, batch bigint")
-    from kvspark.streaming.jobs import _add_counts, _counting_merge
 
-    merge = _counting_merge(_add_counts)
-    batch = spark.createDataFrame([("a", 2, 0), ("b", 1, 0)], "key string, value bigint, batch bigint")
-    kv.upsert(batch, store, merge=merge, unique=True)
-    kv.upsert(batch, store, merge=merge, unique=True)
-    assert {r.key: r.value for r in kv.scan(spark, store).collect()} == {"a": 2, "b": 1}
+def test_small_batches_write_little(spark, tmp_root):
+    schema = "key bigint, value struct<category:string>"
+    src, counts, ckpt = (os.path.join(tmp_root, name) for name in ("src", "counts", "ckpt"))
+    many = spark.range(200_000).select(F.col("id").alias("key"), F.struct(F.sha2(F.col("id").cast("string"), 256).alias("category")).alias("value"))
+    many.coalesce(1).write.parquet(src)
+    stream_category_counts(spark, src, many.schema, counts, ckpt)
+    before = _rows(counts)
+    spark.createDataFrame([(1, ("a",)), (2, ("a",)), (3, (None,))], schema).coalesce(1).write.mode("append").parquet(src)
+    stream_category_counts(spark, src, many.schema, counts, ckpt)
+    assert _rows(counts) - before < before / 1000
+    assert streamed_counts(spark, counts).where("key = 'a'").first().value == 2
 
 
 def test_late_writes_never_win(spark, tmp_root):
-    store = os.path.join(tmp_root, "store")
-    kv.load(with_write_order(spark.createDataFrame([("a", 1), ("z", 9)], "key string, value bigint")), store)
+    base = spark.createDataFrame([("a", 1), ("z", 9)], "key string, value bigint")
     schema = "write_id bigint, key string, value bigint, written_at timestamp_ntz"
-    src = os.path.join(tmp_root, "src")
+    src, log, ckpt = (os.path.join(tmp_root, name) for name in ("src", "log", "ckpt"))
     newer = spark.sql("SELECT 2L AS write_id, 'a' AS key, 20L AS value, TIMESTAMP_NTZ '2026-03-05 00:00:00' AS written_at")
     older = spark.sql("SELECT 1L AS write_id, 'a' AS key, 10L AS value, TIMESTAMP_NTZ '2026-03-04 00:00:00' AS written_at")
     untimed = spark.sql("SELECT 3L AS write_id, 'b' AS key, 5L AS value, CAST(NULL AS TIMESTAMP_NTZ) AS written_at")
     newer.unionByName(untimed).write.parquet(src)
-    ckpt = os.path.join(tmp_root, "ckpt")
-    stream_upserts(spark, src, spark.createDataFrame([], schema).schema, store, ckpt)
+    stream_writes(spark, src, spark.createDataFrame([], schema).schema, log, ckpt)
     older.unionByName(newer).write.mode("append").parquet(src)
-    stream_upserts(spark, src, spark.createDataFrame([], schema).schema, store, ckpt)
-    assert {r.key: r.value for r in kv.scan(spark, store).collect()} == {"a": 20, "b": 5, "z": 9}
+    stream_writes(spark, src, spark.createDataFrame([], schema).schema, log, ckpt)
+    assert {r.key: r.value for r in streamed_store(spark, base, log).collect()} == {"a": 20, "b": 5, "z": 9}
