@@ -9,7 +9,7 @@ however many rows the key holds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,14 +24,14 @@ REDUCE_ROWS = 10_000
 COMBINE_ROWS = 200_000
 
 
-def flat_map(df: DataFrame, fn: PairFn) -> DataFrame:
-    """Turn each ``key, value`` row into zero or more pairs.
+def flat_map(df: DataFrame, fn: PairFn, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each ``key, value`` row into zero or more pairs, each with the row's columns in ``keep``.
 
     ``fn(key, value)`` returns an array of structs, each becoming one output
     row with the struct's fields as columns; an empty or null array emits
     nothing.
     """
-    return df.select(F.inline(fn(F.col("key"), F.col("value"))))
+    return df.select(*keep, F.inline(fn(F.col("key"), F.col("value"))))
 
 
 def flat_map_pandas(df: DataFrame, fn: Callable[[object, object], Iterable[tuple]], schema: str) -> DataFrame:

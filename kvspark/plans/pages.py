@@ -9,6 +9,10 @@ from kvspark.functions.text import delimited_field, to_delimited_line, url_host
 from kvspark.operators.convert import apply_filter, convert, dispatch_by_type
 from kvspark.operators.validate import page_line_quarantine, tsv_line_quarantine
 from kvspark.plans.categories import MIXED_CLASSES
+from kvspark.plans.jobs import StoreSink, TextSink, TextSource, page_line_mapper, run_job
+from kvspark.sources import store as kv
+from kvspark.sources.store import last_write_wins
+from kvspark.sources.textio import read_text
 from kvspark.workspace import new_dir, read_table
 
 # Host of an address, as SQL.
@@ -70,6 +74,27 @@ SELECT file, "offset", line, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+# The page store with the latest category of each address.
+PAGE_REFRESH_SQL = r"""
+WITH fields AS (SELECT file, "offset", string_split(regexp_replace(line, '\|+$', ''), '|') AS f FROM page_lines),
+     latest AS (SELECT f[1] AS address, f[2] AS category FROM fields WHERE len(f) >= 2
+                QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY encode(file) DESC, "offset" DESC) = 1)
+SELECT key, CASE WHEN l.address IS NULL THEN value
+                 ELSE struct_pack(address := value.address, category := l.category, access_count := value.access_count)
+            END AS value
+FROM web_page_entries LEFT JOIN latest l ON value.address = l.address
+"""
+
+# Government pages as key<TAB>JSON lines.
+FILTERED_SCAN_SQL = rf"""
+SELECT CAST(key AS VARCHAR) || chr(9) || '{{' || concat_ws(',',
+         '"address":' || CAST(to_json(value.address) AS VARCHAR),
+         CASE WHEN value.category IS NOT NULL THEN '"category":' || CAST(to_json(value.category) AS VARCHAR) END,
+         CASE WHEN value.access_count IS NOT NULL THEN '"access_count":' || CAST(value.access_count AS VARCHAR) END)
+       || '}}' AS line
+FROM web_page_entries WHERE value.address IS NOT NULL AND ({_HOST} LIKE '%gov' OR {_HOST} LIKE '%gov.uk')
+"""
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_page_entries").select("key", "value")
@@ -144,3 +169,42 @@ def quarantined_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file, offset, line, reason`` of result lines that can't be read as pairs, written aside."""
     bad = tsv_line_quarantine(read_table(spark, data_dir, "tsv_lines")).select("file", "offset", "line", "reason")
     return _write_quarantine(spark, bad, "tsv-quarantine")
+
+
+def load_page_files(spark: SparkSession, path: str, store: str, quarantine: str) -> None:
+    """Load ``address|category`` text files into a store keyed by address; the last line of an address wins.
+
+    Last is the line in the greatest file path, then furthest in its file.
+    Lines without a category are written to ``quarantine`` with a reason.
+    """
+    source = TextSource(path)
+    page_line_quarantine(source.rows(spark).select("key.*", F.col("value").alias("line"))).write.parquet(quarantine)
+    run_job(source, page_line_mapper, None, StoreSink(store, order_by=("key.file", "key.block", "key.pos")))
+
+
+def refresh_categories(spark: SparkSession, lines: DataFrame, store: str) -> None:
+    """Give every page the category of its address's last line in ``file, offset, line``; all else stays."""
+    pairs = lines.select("file", "offset", F.inline(page_line_mapper(F.lit(None), F.col("line"))))
+    latest = last_write_wins(pairs, ["file", "offset"]).select(F.col("key").alias("_address"), F.col("value").alias("_category"))
+
+    def update(pages: DataFrame) -> DataFrame:
+        found = pages.join(latest, F.col("value.address") == F.col("_address"), "left")
+        value = F.when(F.col("_address").isNotNull(), F.col("value").withField("category", F.col("_category"))).otherwise(F.col("value"))
+        return found.withColumn("value", value).select(*pages.columns)
+
+    kv.rewrite(spark, store, update)
+
+
+def refreshed_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page store after its categories were brought up to date from the page text files."""
+    store = new_dir(spark, "page-store")
+    kv.copy_store(spark, f"{data_dir.rstrip('/')}/web_page_entries.parquet", store)
+    refresh_categories(spark, read_table(spark, data_dir, "page_lines"), store)
+    return kv.scan(spark, store).select("key", "value")
+
+
+def government_pages_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages that the government filter keeps as ``key<TAB>JSON`` lines and read them back."""
+    out = new_dir(spark, "government-lines")
+    run_job(kv.scan(spark, f"{data_dir.rstrip('/')}/web_page_entries.parquet"), None, None, TextSink(out), filter="government")
+    return read_text(spark, out)

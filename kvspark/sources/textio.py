@@ -137,7 +137,7 @@ def dump(spark: SparkSession, store: str, path: str) -> str:
 
 
 def write_sorted(df: DataFrame, path: str, num_files: int = 1, key: str = "key", value: str = "value") -> str:
-    """Write ``key<TAB>value`` lines into at most ``num_files`` files, each sorted by key.
+    """Write ``key<TAB>value`` lines into at most ``num_files`` files, each sorted by key, then value.
 
     Keys are range-partitioned over the files, so each key is in exactly one
     file, every file is sorted, and the files in name order hold ascending
@@ -145,7 +145,7 @@ def write_sorted(df: DataFrame, path: str, num_files: int = 1, key: str = "key",
     UTF-8 bytes.  Range bounds come from a sample, so files get similar
     shares of the keys.
     """
-    lines = df.repartitionByRange(num_files, key).sortWithinPartitions(key).select(tsv_line(key, value).alias("value"))
+    lines = df.repartitionByRange(num_files, key).sortWithinPartitions(key, value).select(tsv_line(key, value).alias("value"))
     lines.write.mode("errorifexists").text(path)
     return path
 

@@ -1,8 +1,5 @@
-"""The category counter over six web pages, for every pairing of source and sink.
-
-Six pages with expected counts streaming 1, software 2 and government 3,
-run through every pairing of store or text source with store or text sink.
-"""
+"""The category counter over a few made-up pages, for every pairing of store or text source and sink,
+through converters, filters and failed task attempts."""
 
 from __future__ import annotations
 

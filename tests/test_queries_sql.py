@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from kvspark.plans import categories, pages, phrases, stores, words
+from kvspark.plans import categories, pages, phrases, runs, stores, words
 from tests.helpers import bag
 
 TABLES = ("phrase_entries", "phrase_lines", "web_page_entries", "mixed_entries", "page_lines", "cache_writes",
@@ -75,6 +75,13 @@ CASES = [
     (pages.page_text_lines, pages.TEXT_SCAN_SQL),
     (pages.quarantined_page_lines, pages.PAGE_LINES_QUARANTINE_SQL),
     (pages.quarantined_tsv_lines, pages.TSV_LINES_QUARANTINE_SQL),
+    (pages.refreshed_page_store, pages.PAGE_REFRESH_SQL),
+    (pages.government_pages_to_text, pages.FILTERED_SCAN_SQL),
+    (runs.latest_run_totals, runs.LATEST_RUN_TOTALS_SQL),
+    (runs.merge_part_files, runs.MERGED_COUNTS_SQL),
+    (runs.value_history, runs.VALUE_HISTORY_SQL),
+    (runs.result_store_audit, runs.STORE_AUDIT_SQL),
+    (runs.phrase_search_index, runs.SEARCH_INDEX_SQL),
 ]
 
 
