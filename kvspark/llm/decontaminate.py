@@ -146,7 +146,7 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, columns: list[st
     towards hits, but are not listed.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text")
+    items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     wanted = [c for c in (docs.columns if columns is None else columns) if c.lower() not in ("n_words", "n_hit", "items", "contaminated")]

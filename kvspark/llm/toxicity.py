@@ -175,7 +175,7 @@ def _best(scores: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str | None], labels: list[int]) -> Network:
-    """Fit a network to labelled texts.  Without texts of both labels it scores all alike."""
+    """Fit a network to labelled texts.  Without texts of both labels it gives all windows one score below a half."""
     (hashes, characters, first_word), label = _read_words(pa.array(texts, pa.large_string())), np.array(labels, np.float32)
     pairs = np.unique(np.column_stack([hashes, np.repeat(np.arange(len(label)), np.diff(first_word)).astype(np.uint64)]), axis=0)
     vocabulary, of = np.unique(pairs[:, 0], return_inverse=True)
@@ -188,6 +188,7 @@ def train(texts: list[str | None], labels: list[int]) -> Network:
     evidence = np.log((toxic + 0.5) / (every - toxic + 0.5) / share)
     network = Network.new(vocabulary, (np.clip(evidence, -4, 4) / 2).astype(np.float32))
     if len(set(labels)) < 2 or not len(hashes):
+        network.weights |= {"out": np.zeros_like(network.weights["out"]), "bias": np.full(1, -3, np.float32)}
         return network
 
     ids, rng = network.inputs(hashes, characters), np.random.default_rng(11)
