@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 PairFn = Callable[[Column, Column], Column]
 
-# Combined rows handed to one reduce call.
-REDUCE_ROWS = 10_000
-# Partial rows a task holds before it combines them again; the bound doubles
-# when a task holds more distinct keys than that.
+# Partial rows a task holds before it combines them again, and passes them on if that leaves many.
 COMBINE_ROWS = 200_000
 
 
@@ -56,23 +53,37 @@ def reduce_by_key(df: DataFrame, aggregates: Mapping[str, Callable[[Column], Col
     return df.groupBy("key").agg(*[fn(F.col("value")).alias(name) for name, fn in aggregates.items()])
 
 
-def _combine_all(batches: Iterator[pd.DataFrame], combine: Callable[[pd.DataFrame], pd.DataFrame],
-                 names: list[str]) -> pd.DataFrame | None:
-    """All rows of a task combined to one per key, holding few uncombined rows at a time."""
+def _combine_some(batches: Iterator[pd.DataFrame], combine: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial rows of a task, which holds at most about ``COMBINE_ROWS`` of them at a time."""
     pending: list[pd.DataFrame] = []
-    held, limit = 0, COMBINE_ROWS
+    held = 0
     for pdf in batches:
         if not len(pdf):
             continue
         pending.append(combine(pdf))
         held += len(pending[-1])
-        if held > limit:
+        if held > COMBINE_ROWS:
             pending = [combine(pd.concat(pending, ignore_index=True))]
             held = len(pending[0])
-            limit = max(limit, 2 * held)
-    if not pending:
-        return None
-    return combine(pd.concat(pending, ignore_index=True))[names]
+            if held > COMBINE_ROWS // 2:
+                yield pending.pop()
+                held = 0
+    if pending:
+        yield combine(pd.concat(pending, ignore_index=True))
+
+
+def _combine_sorted(batches: Iterator[pd.DataFrame], combine: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fully combined rows of rows sorted by key; only the last key of a batch waits for the next one."""
+    waiting: list[pd.DataFrame] = []
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        combined = combine(pd.concat([*waiting, pdf], ignore_index=True))
+        last = combined["key"] == pdf["key"].iloc[-1]
+        waiting = [combined[last]]
+        if not last.all():
+            yield combined[~last].reset_index(drop=True)
+    yield from (rows.reset_index(drop=True) for rows in waiting if len(rows))
 
 
 def reduce_by_key_pandas(
@@ -90,25 +101,21 @@ def reduce_by_key_pandas(
     into calls.  ``reduce(rows)`` gets fully combined rows, exactly one per
     key and many keys per call, and returns output rows in ``schema``.
 
-    Each task combines its rows before the shuffle, so a key reaches the
-    shuffle as at most one row per task.  After the shuffle on the key, each
-    task combines its rows again, a batch at a time, so a key holding a third
-    of all rows costs its task one partial row per map task and no more
-    memory than any other key.
+    Each task combines its rows before the shuffle and passes them on when it
+    holds many, so a hot key reaches the shuffle as few rows.  After the
+    shuffle Spark sorts each partition by key, spilling to disk if needed, and
+    the task combines and reduces one batch after another.  So memory grows
+    neither with the number of keys nor with the rows of one key.
     """
     names = [f.strip().split()[0] for f in combine_schema.split(",")]
 
     def combine_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        combined = _combine_all(batches, combine, names)
-        if combined is not None:
-            yield combined
+        for rows in _combine_some(batches, combine):
+            yield rows[names]
 
     def reduce_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        combined = _combine_all(batches, combine, names)
-        if combined is None:
-            return
-        for start in range(0, len(combined), REDUCE_ROWS):
-            yield reduce(combined.iloc[start:start + REDUCE_ROWS].reset_index(drop=True))
+        for rows in _combine_sorted(batches, combine):
+            yield reduce(rows[names])
 
     partial = df.mapInPandas(combine_task, combine_schema)
-    return partial.repartition("key").mapInPandas(reduce_task, schema)
+    return partial.repartition("key").sortWithinPartitions("key").mapInPandas(reduce_task, schema)

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from kvspark.functions.text import tokenize
+from kvspark.operators import userfn
 from kvspark.operators.userfn import flat_map, flat_map_pandas, reduce_by_key, reduce_by_key_pandas
 from tests.helpers import bag
 
@@ -61,3 +62,23 @@ def test_reduce_sees_each_key_once(spark):
                                combine, "key string, value bigint").collect()
     assert {r.key: r.value for r in got} == {"hot": 5000, "cold": 7}
     assert all(r.keys_in_call == r.rows_in_call for r in got)
+
+
+def test_tasks_never_hold_all_keys(monkeypatch):
+    monkeypatch.setattr(userfn, "COMBINE_ROWS", 100)
+    held = []
+
+    def combine(rows: pd.DataFrame) -> pd.DataFrame:
+        held.append(len(rows))
+        return rows.groupby("key", as_index=False, sort=False)["value"].sum()
+
+    keys = [f"k{i:05}" for i in range(5000)] + ["k02500"] * 3000
+    batches = [pd.DataFrame({"key": keys[i:i + 50], "value": 1}) for i in range(0, len(keys), 50)]
+    partial = pd.concat(userfn._combine_some(iter(batches), combine), ignore_index=True)
+    assert partial["value"].sum() == len(keys) and max(held) <= 200
+    ordered = partial.sort_values("key")
+    done = list(userfn._combine_sorted((ordered.iloc[i:i + 50] for i in range(0, len(ordered), 50)), combine))
+    assert max(map(len, done)) <= 100 and max(held) <= 200
+    totals = pd.concat(done)
+    assert totals["key"].is_unique and len(totals) == 5000
+    assert totals.set_index("key")["value"].loc["k02500"] == 3001
