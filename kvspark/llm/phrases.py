@@ -37,7 +37,7 @@ TOP_PHRASES = 2000
 #: The language of texts that name none.
 NO_LANGUAGE = "und"
 #: Phrases of one trie, about; with more candidates, there are several tries.
-TRIE_PHRASES = 1 << 21
+TRIE_PHRASES = 1 << 19
 #: 64-bit words of the filter of frequent words or pairs.
 FILTER_ROWS = 1 << 20
 #: Word positions that a task looks at together.
