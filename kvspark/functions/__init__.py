@@ -8,6 +8,7 @@ from kvspark.functions.text import (
     delimited_field,
     host_has_suffix,
     is_decimal_long,
+    normalized_url,
     phrase_length,
     split_fields,
     star_bar,
@@ -25,6 +26,7 @@ __all__ = [
     "delimited_field",
     "host_has_suffix",
     "is_decimal_long",
+    "normalized_url",
     "phrase_length",
     "split_fields",
     "star_bar",

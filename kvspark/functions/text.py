@@ -13,6 +13,8 @@ live side by side on purpose:
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 # '/', '?' or '#', then a bracketed literal or the run up to '/', '?', '#', ':'.
 URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
+# Scheme, authority, and the rest up to a fragment.
+URL_PARTS_PATTERN = r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^#]*)"
+
+# Ports that an address may leave out.
+DEFAULT_PORTS = {"http": 80, "https": 443, "ftp": 21}
+
 # Host suffixes of the government filter, matched case-sensitively and with no
 # dot boundary.
 GOVERNMENT_SUFFIXES = ("gov", "gov.uk")
@@ -93,6 +101,26 @@ def url_host(u: Column | str) -> Column:
     return F.when(u.isNotNull(), F.regexp_extract(u, URL_HOST_PATTERN, 1))
 
 
+def normalized_url(u: Column | str) -> Column:
+    """One spelling for all addresses of a URL that differ only in ways that never matter.
+
+    ASCII capitals of the scheme and host become small, a default or empty
+    port and the fragment go, and an empty path becomes '/'.  User info, path and
+    query stay, and so does an address without a scheme and '://'.
+    """
+    u = as_column(u)
+    small = lambda c: F.translate(c, ascii_uppercase, ascii_lowercase)
+    scheme, authority, rest = (F.regexp_extract(u, URL_PARTS_PATTERN, i) for i in (1, 2, 3))
+    scheme = small(scheme)
+    user, host = F.regexp_extract(authority, "^[^@]*@", 0), small(F.regexp_replace(authority, "^[^@]*@", ""))
+    port = F.lit(None).cast("string")
+    for name, default in DEFAULT_PORTS.items():
+        port = F.when(scheme == name, F.regexp_replace(host, rf":({default})?\z", "")).otherwise(port)
+    host = F.coalesce(port, F.regexp_replace(host, r":\z", ""))
+    slash = F.when(F.startswith(rest, F.lit("/")), "").otherwise("/")
+    return F.when(u.rlike(URL_PARTS_PATTERN), F.concat(scheme, F.lit("://"), user, host, slash, rest)).otherwise(u)
+
+
 def host_has_suffix(u: Column | str, suffixes=GOVERNMENT_SUFFIXES) -> Column:
     """True where the URL host ends with one of ``suffixes`` (case-sensitive)."""
     host = url_host(u)

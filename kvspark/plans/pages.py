@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvspark.functions.text import delimited_field, to_delimited_line, url_host
+from kvspark.functions.text import delimited_field, normalized_url, to_delimited_line, url_host
 from kvspark.operators.convert import apply_filter, convert, dispatch_by_type
 from kvspark.operators.validate import page_line_quarantine, tsv_line_quarantine
 from kvspark.plans.categories import MIXED_CLASSES
@@ -74,6 +74,26 @@ SELECT file, "offset", line, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+# The page store with one entry per URL.
+MERGED_PAGES_SQL = r"""
+WITH parts AS (SELECT key, value, regexp_extract(value.address, '^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^#]*)',
+                                                 ['scheme', 'authority', 'rest']) AS p FROM web_page_entries),
+     hosts AS (SELECT *, translate(p.scheme, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS scheme,
+                      regexp_extract(p.authority, '^[^@]*@') AS who,
+                      translate(regexp_replace(p.authority, '^[^@]*@', ''),
+                                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host FROM parts),
+     named AS (SELECT key, value, CASE WHEN p.scheme = '' OR value.address IS NULL THEN value.address ELSE
+                 scheme || '://' || who || CASE
+                   WHEN ends_with(host, ':') THEN left(host, -1)
+                   WHEN scheme = 'http' AND ends_with(host, ':80') THEN left(host, -3)
+                   WHEN scheme = 'https' AND ends_with(host, ':443') THEN left(host, -4)
+                   WHEN scheme = 'ftp' AND ends_with(host, ':21') THEN left(host, -3) ELSE host END
+                 || CASE WHEN starts_with(p.rest, '/') THEN '' ELSE '/' END || p.rest END AS address FROM hosts)
+SELECT min(key) AS key, {'address': address, 'category': arg_min(value.category, key) FILTER (value.category IS NOT NULL),
+                         'access_count': CAST(sum(value.access_count) AS BIGINT)} AS value
+FROM named GROUP BY address, CASE WHEN address IS NULL THEN key END
+"""
+
 # The page store with the latest category of each address.
 PAGE_REFRESH_SQL = r"""
 WITH fields AS (SELECT file, "offset", string_split(regexp_replace(line, '\|+$', ''), '|') AS f FROM page_lines),
@@ -203,6 +223,31 @@ def refreshed_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return kv.scan(spark, store).select("key", "value")
 
 
+def merge_duplicate_pages(pages: DataFrame) -> DataFrame:
+    """One entry per normalized address, under the smallest key of its spellings.
+
+    It has the category of the smallest key that has one and the sum of the
+    access counts.  Pages without an address stay as they are.
+    """
+    address, category = normalized_url("value.address"), F.col("value.category")
+    merged = pages.groupBy(address.alias("_address"), F.when(address.isNull(), F.col("key")).alias("_own")).agg(
+        F.min_by("segment", "key").alias("segment"),
+        F.min_by(category, F.when(category.isNotNull(), F.col("key"))).alias("_category"),
+        F.sum("value.access_count").alias("_count"),
+        F.min("key").alias("key"),
+    )
+    value = F.struct(F.col("_address").alias("address"), F.col("_category").alias("category"), F.col("_count").alias("access_count"))
+    return merged.select("key", value.alias("value"), "segment")
+
+
+def merged_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page store after entries for the same URL were merged into one."""
+    store = new_dir(spark, "page-store")
+    kv.copy_store(spark, f"{data_dir.rstrip('/')}/web_page_entries.parquet", store)
+    kv.rewrite(spark, store, merge_duplicate_pages)
+    return kv.scan(spark, store).select("key", "value")
+
+
 def government_pages_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages that the government filter keeps as ``key<TAB>JSON`` lines and read them back."""
     out = new_dir(spark, "government-lines")

@@ -10,13 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvspark.functions.text import phrase_length
+from kvspark.functions.text import TOKEN_PATTERN, phrase_length
 from kvspark.operators.aggregate import count_entries, histogram_lines, histogram_report, phrase_length_histogram
+from kvspark.operators.collocations import collocations
 from kvspark.operators.sketches import quantiles
 from kvspark.workspace import read_table
 
 LENGTH_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
+# Neighbouring words with their counts and lift.
+COLLOCATIONS_SQL = rf"""
+WITH texts AS (SELECT regexp_extract_all(value, '{TOKEN_PATTERN}') AS w FROM phrase_entries),
+     places AS (SELECT w, unnest(range(1, len(w))) AS i FROM texts),
+     pairs AS (SELECT w[i] AS first, w[i + 1] AS second, count(*) AS n FROM places GROUP BY 1, 2),
+     totals AS (SELECT *, CAST(sum(n) OVER (PARTITION BY first) AS BIGINT) AS first_n,
+                       CAST(sum(n) OVER (PARTITION BY second) AS BIGINT) AS second_n, sum(n) OVER () AS total FROM pairs)
+SELECT first, second, n, first_n, second_n,
+       n * CAST(total AS DOUBLE) / (CAST(first_n AS DOUBLE) * second_n) AS lift
+FROM totals
+"""
+
 # Number of words of a phrase, as SQL over ``value``.
 _N_WORDS = r"""CASE WHEN value = '' THEN 1 WHEN rtrim(value, ' ') = '' THEN 0
      ELSE 1 + length(rtrim(value, ' ')) - length(replace(rtrim(value, ' '), ' ', '')) END"""
@@ -84,3 +97,8 @@ def phrase_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``q, n_words``: estimated quantiles of words per phrase, non-decreasing in ``q``."""
     lengths = _phrases(spark, data_dir).select(phrase_length("value").alias("n_words"))
     return quantiles(lengths, F.col("n_words"), LENGTH_QUANTILES, "n_words")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of neighbouring words of the phrase store with its lift."""
+    return collocations(read_table(spark, data_dir, "phrase_entries"))

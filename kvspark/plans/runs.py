@@ -11,7 +11,7 @@ from kvspark.operators.history import value_periods
 from kvspark.operators.merging import merge_part_counts
 from kvspark.operators.search import read_index, write_index
 from kvspark.operators.validate import tsv_line_quarantine
-from kvspark.operators.writes import committed_writes
+from kvspark.operators.writes import WRITE_ORDER, committed_writes
 from kvspark.plans.jobs import SUM, Converter, StoreSink, run_job
 from kvspark.sources import store as kv
 from kvspark.sources.textio import read_numbered_lines, tsv_fields, write_sorted
@@ -73,6 +73,16 @@ SELECT word, key, n, count(*) OVER (PARTITION BY word) AS phrases,
 FROM postings
 """
 
+# The result store as if the latest run had never written.
+ROLLED_BACK_SQL = """
+WITH log AS (SELECT * FROM cache_writes WHERE run_id < (SELECT max(run_id) FROM cache_writes)),
+     last AS (SELECT key, value FROM log
+              QUALIFY row_number() OVER (PARTITION BY key ORDER BY written_at DESC NULLS LAST, write_id DESC) = 1)
+SELECT key, value FROM last
+UNION ALL
+SELECT key, value FROM tally_entries WHERE key NOT IN (SELECT key FROM last)
+"""
+
 # The sorted lines of the write log; where files end is open.
 SORTED_LINES_SQL = """
 SELECT row_number() OVER (ORDER BY encode(key), value) AS pos, key, value FROM cache_writes
@@ -151,3 +161,34 @@ def sorted_output_files(spark: SparkSession, data_dir: str, num_files: int = SOR
     return lines.withColumnRenamed("file", "name").join(F.broadcast(numbers), "name").select(
         "pos", "file", F.get(fields, 0).alias("key"), F.get(fields, 1).cast("bigint").alias("value")
     )
+
+
+def roll_back_run(log: DataFrame, run_id: int, before: DataFrame, store: str) -> None:
+    """Undo a run's writes in a store that had the entries ``before`` and then took all writes of ``log``.
+
+    A key last written by the run gets the value of its last write of another
+    run, else its value in ``before``, and goes if it has neither.  Both
+    writes of a key come from one aggregation of the log.
+    """
+    order = F.struct(*(x for c in WRITE_ORDER for x in (F.col(c).isNotNull(), F.col(c))))
+    last = log.groupBy("key").agg(
+        F.max_by("run_id", order).alias("_run"), F.max_by("value", F.when(F.col("run_id") != run_id, order)).alias("_other")
+    )
+    undone = last.where(F.col("_run") == run_id).join(before.select("key", F.col("value").alias("_first")), "key", "left")
+    undone = undone.select("key", "_run", F.coalesce("_other", "_first").alias("_restored"))
+
+    def undo(entries: DataFrame) -> DataFrame:
+        found = entries.join(undone, "key", "left").where("_run is null or _restored is not null")
+        return found.withColumn("value", F.coalesce("_restored", "value")).select(*entries.columns)
+
+    kv.rewrite(log.sparkSession, store, undo)
+
+
+def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result store after it took the whole write log and its latest run was undone."""
+    store, log = _result_store(spark, data_dir), read_table(spark, data_dir, "cache_writes")
+    kv.upsert(log.select("key", "value", *WRITE_ORDER), store, order_by=WRITE_ORDER)
+    latest = log.agg(F.max("run_id")).first()[0]
+    if latest is not None:
+        roll_back_run(log, latest, read_table(spark, data_dir, "tally_entries"), store)
+    return kv.scan(spark, store).select("key", "value")

@@ -57,7 +57,7 @@ def append_stream(
     return query
 
 
-def _appended(spark: SparkSession, target: str, schema: str | T.StructType) -> DataFrame:
+def appended_rows(spark: SparkSession, target: str, schema: str | T.StructType) -> DataFrame:
     """All rows of finished batches; none before the first."""
     try:
         return spark.read.schema(schema).parquet(target)
@@ -85,7 +85,7 @@ def stream_category_counts(spark: SparkSession, source: str, schema: T.StructTyp
 
 def streamed_counts(spark: SparkSession, target: str) -> DataFrame:
     """``key, value``: the counts of all finished batches."""
-    return _appended(spark, target, COUNTS).groupBy("key").agg(F.sum("n").alias("value"))
+    return appended_rows(spark, target, COUNTS).groupBy("key").agg(F.sum("n").alias("value"))
 
 
 def stream_writes(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
@@ -96,7 +96,7 @@ def stream_writes(spark: SparkSession, source: str, schema: T.StructType, target
 
 def streamed_store(spark: SparkSession, base: DataFrame, target: str) -> DataFrame:
     """``key, value``: the entries of ``base`` with the last of each key's streamed writes applied."""
-    written = _appended(spark, target, T.StructType([base.schema["key"], base.schema["value"], *_ORDER_FIELDS]))
+    written = appended_rows(spark, target, T.StructType([base.schema["key"], base.schema["value"], *_ORDER_FIELDS]))
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in _ORDER_FIELDS]
     return last_writes(base.select("key", "value", *missing).unionByName(written)).select("key", "value")
 

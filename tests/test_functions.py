@@ -10,6 +10,7 @@ from kvspark.functions import (
     delimited_field,
     host_has_suffix,
     is_decimal_long,
+    normalized_url,
     phrase_length,
     to_delimited_line,
     tokenize,
@@ -163,3 +164,24 @@ def test_tokens_and_lengths_follow_their_rules(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
     got = {r.i: (list(r.t), r.n) for r in df.select("i", tokenize("s").alias("t"), phrase_length("s").alias("n")).collect()}
     assert got == {i: (_tokens_by_rule(t), _words_by_rule(t)) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("address,want", [
+    ("HTTP://User:Pw@Host.Example:80", "http://User:Pw@host.example/"),
+    ("https://h:443?q=A#f", "https://h/?q=A"),
+    ("https://h:80/P#", "https://h:80/P"),
+    ("ftp://H:21/a", "ftp://h/a"),
+    ("http://h:", "http://h/"),
+    ("http://h::80/", "http://h:/"),
+    ("http://h:80:", "http://h:80/"),
+    ("http://a@B@C/", "http://a@b@c/"),
+    ("http://\u00c9X/\u00c9", "http://\u00c9x/\u00c9"),
+    ("http://h/a\n#b", "http://h/a\n"),
+    ("x+y.z-1://H", "x+y.z-1://h/"),
+    ("//H/#a", "//H/#a"),
+    ("1http://H#a", "1http://H#a"),
+    ("", ""),
+    (None, None),
+])
+def test_normalized_url(spark, address, want):
+    assert spark.createDataFrame([(address,)], "u string").select(normalized_url("u")).first()[0] == want

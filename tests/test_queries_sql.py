@@ -82,6 +82,9 @@ CASES = [
     (runs.value_history, runs.VALUE_HISTORY_SQL),
     (runs.result_store_audit, runs.STORE_AUDIT_SQL),
     (runs.phrase_search_index, runs.SEARCH_INDEX_SQL),
+    (runs.failed_run_rollback, runs.ROLLED_BACK_SQL),
+    (pages.merged_page_store, pages.MERGED_PAGES_SQL),
+    (phrases.phrase_collocations, phrases.COLLOCATIONS_SQL),
 ]
 
 

@@ -17,7 +17,7 @@ from kvspark.operators.merging import merge_part_counts, merged_files
 from kvspark.operators.search import look_up, read_index, write_index
 from kvspark.plans.jobs import TextSink, run_job
 from kvspark.plans.pages import load_page_files
-from kvspark.plans.runs import publish_latest_totals, sorted_output_files
+from kvspark.plans.runs import publish_latest_totals, roll_back_run, sorted_output_files
 from kvspark.sources import store as kv
 from kvspark.sources.textio import write_sorted
 from kvspark.workspace import stage
@@ -151,3 +151,17 @@ def test_sorted_files_hold_one_order(spark, tmp_root, small_dir):
     write_sorted(pairs.limit(0), f"{tmp_root}/empty", 8)
     with pytest.raises(Exception, match="already exists"):
         write_sorted(pairs.limit(0), f"{tmp_root}/empty", 8)
+
+
+def test_undone_run_leaves_the_store_as_if_it_had_never_written(spark, tmp_root):
+    before = spark.createDataFrame([("kept", 1), ("stored", 2), ("x ", 3)], "key string, value bigint")
+    day = lambda d: dt.datetime(2026, 3, d)
+    log = [(1, 1, "other", 10, day(1)), (2, 9, "other", 90, day(2)), (3, 9, "stored", 91, None), (4, 9, "new", 92, day(2)),
+           (5, 9, "early", 93, None), (6, 1, "early", 12, day(1)), (7, 1, "", 13, None), (8, 9, "", 94, None)]
+    log = spark.createDataFrame([*log, log[1]], "write_id bigint, run_id bigint, key string, value bigint, written_at timestamp_ntz")
+    kv.load(before, f"{tmp_root}/store")
+    kv.upsert(log.select("key", "value", "written_at", "write_id"), f"{tmp_root}/store", order_by=["written_at", "write_id"])
+    assert _table(spark, f"{tmp_root}/store") == {"kept": 1, "x ": 3, "other": 90, "stored": 91, "new": 92, "early": 12, "": 94}
+    for _ in range(2):
+        roll_back_run(log, 9, before, f"{tmp_root}/store")
+        assert _table(spark, f"{tmp_root}/store") == {"kept": 1, "x ": 3, "other": 10, "stored": 2, "early": 12, "": 13}
