@@ -287,18 +287,27 @@ def _near(bits: list[bytes], n: np.ndarray, part: np.ndarray, left: np.ndarray,
 def _between_parts(members: DataFrame, parts: DataFrame, kinds: DataFrame, nearest: int | None) -> DataFrame:
     """Pairs of members of one group that are in different parts, for each only the ``nearest`` or all.
 
-    Groups with common members are compared as one, in blocks of bounded size,
-    so that no pair is looked at twice and none leaves its task unless its
-    bitmaps allow a link.
+    Groups with the same members are compared once.  Groups that overlap are
+    compared as one if that takes fewer comparisons than each by itself, so
+    neither a passage in many entries nor a long chain of small groups costs
+    more than it must.  Blocks of bounded size share the work, and no pair
+    leaves its task unless its bitmaps allow a link.
     """
     split = stage(_divided(members, parts), "split")
-    heads = split.groupBy("entry").agg(F.min("node").alias("b"))
-    together = components(split.join(heads, "entry").select(F.col("node").alias("a"), "b").distinct())
-    nodes = split.select("node", "part").distinct().join(together, "node").join(kinds.select(F.col("class").alias("node"), "n_shingles", "bits"), "node")
-    blocks = nodes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
-    placed = nodes.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    signs = [F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"sign{i}") for i in (0, 1)]
+    groups = split.groupBy("entry").agg(F.min("node").alias("b"), F.count("*").alias("n"), *signs)
+    groups = groups.groupBy("b", "n", "sign0", "sign1").agg(F.min("entry").alias("entry")).select("entry", "b", "n")
+    kept = stage(split.select("entry", "node", "part").join(groups, "entry"), "groups")
+    placed = kept.join(components(kept.select(F.col("node").alias("a"), "b").distinct()), "node")
+    # Each member of a group meets all n members, so these sums count comparisons.
+    costs = placed.groupBy("component").agg(F.count_distinct("node").cast("double").alias("all"), F.sum("n").alias("each"))
+    group = F.when(F.col("all") * F.col("all") <= F.col("each"), F.col("component")).otherwise(F.col("entry"))
+    nodes = placed.join(costs, "component").select(group.alias("group"), "node", "part").distinct()
+    nodes = stage(nodes.join(kinds.select(F.col("class").alias("node"), "n_shingles", "bits"), "node"), "nodes")
+    blocks = nodes.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
+    placed = nodes.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "node", "part", "n_shingles", "bits")
+    dealt = dealt.select("group", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "node", "part", "n_shingles", "bits")
 
     def compare(named: tuple, table: pa.Table) -> pa.Table:
         node, part, n, own = (table.column(c).to_numpy() for c in ("node", "part", "n_shingles", "own"))
@@ -312,7 +321,7 @@ def _between_parts(members: DataFrame, parts: DataFrame, kinds: DataFrame, neare
         ends = np.unique(np.sort(node[pairs[:, :2]], axis=1), axis=0)
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    return dealt.groupBy("component", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    return dealt.groupBy("group", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -333,7 +342,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     members = rows.filter("a = b").select("entry", F.col("a").alias("node")).distinct()
     # Members of different parts meet those nearest to them first.  Few parts are left when all others meet.
     for nearest in (2, None):
-        across = _between_parts(members, components(links), kinds, nearest)
+        across = stage(_between_parts(members, components(links), kinds, nearest), "across")
+        if across.isEmpty():
+            break
         more = stage(across.join(done, ["a", "b"], "left_anti"), "pairs")
         links = stage(links.union(_verify(more, kinds, docs, key, text)), "links")
         done = done.union(more)
