@@ -5,10 +5,15 @@ match, all its trigrams must occur in the text.  The index lists, for each
 trigram that some query names, the documents that hold it.  Intersecting
 these lists gives a rule's candidates, and only they are searched with the
 regex.  A rule whose regex implies no trigram searches every text.
+
+Documents stand in the lists as hashes of their keys, and the candidates reach
+the texts as a filter of bounded size, so no text is shuffled.  A document
+that passes by chance is searched in vain, and none is missed.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -47,6 +52,11 @@ MORE_RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
+#: Documents whose lists are intersected together, about.
+BLOCK_DOCUMENTS = 1 << 17
+#: Rows of the candidate filter, each of 64 bits a rule; it is broadcast, so this bounds its size.
+FILTER_ROWS = 1 << 18
+
 _PART = re.compile(r"\(\?i\)|\((?P<group>[^()]*)\)|(?P<set>\[[^\]]*\])|\\x(?P<hex>[0-9A-Fa-f]{2})|\\(?P<escaped>.)|(?P<plain>.)")
 _REPEAT = re.compile(r"[?*+]|\{(\d+),?\d*\}")
 
@@ -96,15 +106,40 @@ def trigram_query(regex: str) -> Query:
 
 
 def trigram_index(docs: DataFrame, trigrams: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row ``trigram, key`` for each of the trigrams that a document holds, in any letter case."""
-    lower = docs.select(key, F.lower(text).alias("__lower"))
+    """``block, trigram, docs``: the hashed keys of all documents that hold a trigram, in any letter case.
+
+    The documents are dealt out to blocks by their hashes, so no list grows
+    with the number of documents.
+    """
+    blocks = max(1, math.ceil(docs.count() / BLOCK_DOCUMENTS))
+    lower = docs.select(F.xxhash64(key).alias("doc"), F.lower(text).alias("__lower"))
     held = F.array_compact(F.array(*(F.when(F.contains("__lower", F.lit(t)), F.lit(t)) for t in trigrams)))
-    return lower.select(F.explode(held).alias("trigram"), key)
+    rows = lower.select(F.explode(held).alias("trigram"), "doc")
+    return rows.groupBy(F.pmod("doc", F.lit(blocks)).alias("block"), "trigram").agg(F.collect_set("doc").alias("docs"))
+
+
+def _matching(query: Query, lists: Column) -> Column:
+    """The documents for which ``query`` holds, from a map of each trigram to its list."""
+    of = lambda gram: F.coalesce(lists[gram], F.array().cast("array<bigint>"))
+    every = lambda grams: reduce(F.array_intersect, map(of, sorted(grams)))
+    return reduce(F.array_intersect, (reduce(F.array_union, map(every, clause)) for clause in query))
+
+
+def _filter_row(doc: Column) -> Column:
+    return F.pmod(doc, F.lit(FILTER_ROWS))
+
+
+def _filter_bit(doc: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(doc, 32), F.lit(64)).cast("int"))
 
 
-def _holds(query: Query, held: Column) -> Column:
-    every = lambda grams: reduce(Column.__and__, (F.array_contains(held, g) for g in sorted(grams)))
-    return reduce(Column.__and__, (reduce(Column.__or__, map(every, clause)) for clause in query))
+def candidate_filter(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
+    """``__row, __bits0, ...``: a Bloom filter of each query's documents, found by intersecting the lists of each block."""
+    lists = index.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "docs"))).alias("lists"))
+    found = F.array(*(F.struct(F.lit(i).alias("rule"), _matching(q, F.col("lists")).alias("docs")) for i, q in queries.items()))
+    rows = lists.select(F.inline(found)).select("rule", F.explode("docs").alias("doc"))
+    bits = (F.bit_or(F.when(F.col("rule") == i, _filter_bit(F.col("doc")))).alias(f"__bits{i}") for i in queries)
+    return rows.groupBy(_filter_row(F.col("doc")).alias("__row")).agg(*bits)
 
 
 def _spans(rule: Rule, order: int, text: Column, found: Column, measured: Column) -> Column:
@@ -133,19 +168,16 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
     queries = [trigram_query(r.regex) for r in rules]
     trigrams = sorted({g for q in queries for clause in q for grams in clause for g in grams})
     source = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("__text"))
-    held = F.lit(None).cast("array<string>")
     if trigrams:
-        lists = trigram_index(source, trigrams, key, "__text").groupBy(F.col(key).alias("__key")).agg(F.collect_set("trigram").alias("__held"))
-        some = reduce(Column.__or__, (_holds(q, F.col("__held")) for q in queries if q))
-        source = source.join(lists.filter(some), F.col(key).eqNullSafe(F.col("__key")), "left")
-        held = F.coalesce("__held", F.array().cast("array<string>"))
+        candidates = candidate_filter(trigram_index(source, trigrams, key, "__text"), {i: q for i, q in enumerate(queries) if q})
+        source = source.join(F.broadcast(candidates), _filter_row(F.xxhash64(key)) == F.col("__row"), "left")
 
     none = F.array().cast("array<string>")
     matches = []
     for i, (rule, query) in enumerate(zip(rules, queries, strict=True)):
         for name, group in (("found", 0), ("measured", rule.group)):
             hits = F.regexp_extract_all("__text", F.lit(rule.regex), F.lit(group))
-            matches.append((F.when(_holds(query, held), hits).otherwise(none) if query else hits).alias(f"__{name}{i}"))
+            matches.append((F.when(F.col(f"__bits{i}").bitwiseAND(_filter_bit(F.xxhash64(key))) != 0, hits).otherwise(none) if query else hits).alias(f"__{name}{i}"))
     found = source.select(key, "__text", *matches)
     spans = found.select(
         key, F.array_sort(F.concat(*(_spans(r, i, F.col("__text"), F.col(f"__found{i}"), F.col(f"__measured{i}")) for i, r in enumerate(rules)))).alias("spans")
