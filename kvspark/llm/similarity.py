@@ -324,14 +324,8 @@ def _between_parts(members: DataFrame, parts: DataFrame, kinds: DataFrame, neare
     return dealt.groupBy("group", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's ``key``, ``n_shingles`` and ``component_id``, the smallest key it reaches by links.
-
-    A set holds the distinct runs of five words, A-Z lower-cased; a text with
-    fewer words is one shingle.  Null, empty and blank texts have an empty set
-    and are linked with nothing.  Keys are unique integers; rows that repeat a
-    key get the same component if their texts are linked.
-    """
+def _linked_classes(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's class, one row for each class that has shingles, and the components of linked classes."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     described = stage(classes(docs, key, text), "classes")
     kinds = stage(described.filter("n_shingles > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")), "kinds")
@@ -348,8 +342,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         more = stage(across.join(done, ["a", "b"], "left_anti"), "pairs")
         links = stage(links.union(_verify(more, kinds, docs, key, text)), "links")
         done = done.union(more)
-    parts = components(links)
+    return described, kinds, components(links)
+
 
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each document's ``key``, ``n_shingles`` and ``component_id``, the smallest key it reaches by links.
+
+    A set holds the distinct runs of five words, A-Z lower-cased; a text with
+    fewer words is one shingle.  Null, empty and blank texts have an empty set
+    and are linked with nothing.  Keys are unique integers; rows that repeat a
+    key get the same component if their texts are linked.
+    """
+    with ta.small_batches(docs.sparkSession):
+        described, kinds, parts = _linked_classes(docs, key, text)
     named = kinds.join(parts.withColumnRenamed("node", "class"), "class", "left").select("class", "id", F.coalesce("component", "class").alias("part"))
     names = named.groupBy("part").agg(F.min("id").alias("component_id")).join(named, "part").select("class", "component_id")
     result = described.join(names, "class", "left")

@@ -9,12 +9,13 @@ in every task, which lets tasks compare text by hash across the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text handled at a time; longer single texts are handled whole.
 CHUNK_BYTES = 1 << 20
@@ -81,6 +82,21 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
             at = to
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4 * CHUNK_BYTES) -> Iterator[None]:
+    """Spark hands rows to Python in batches of about ``size`` bytes for the jobs that run inside.
+
+    By default a batch may take all texts of a task, once in the JVM and once in Python.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @dataclass
 class Hasher:
     """Hashes of byte ranges of one array, from prefix sums."""
