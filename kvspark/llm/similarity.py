@@ -300,7 +300,9 @@ def _between_parts(members: DataFrame, parts: DataFrame, kinds: DataFrame, neare
     kept = stage(split.select("entry", "node", "part").join(groups, "entry"), "groups")
     placed = kept.join(components(kept.select(F.col("node").alias("a"), "b").distinct()), "node")
     # Each member of a group meets all n members, so these sums count comparisons.
-    costs = placed.groupBy("component").agg(F.count_distinct("node").cast("double").alias("all"), F.sum("n").alias("each"))
+    # Nodes are summed first, since a distinct count would send all rows of a component to one task.
+    meetings = placed.groupBy("component", "node").agg(F.sum("n").alias("n"))
+    costs = meetings.groupBy("component").agg(F.count("*").cast("double").alias("all"), F.sum("n").alias("each"))
     group = F.when(F.col("all") * F.col("all") <= F.col("each"), F.col("component")).otherwise(F.col("entry"))
     nodes = placed.join(costs, "component").select(group.alias("group"), "node", "part").distinct()
     nodes = stage(nodes.join(kinds.select(F.col("class").alias("node"), "n_shingles", "bits"), "node"), "nodes")
