@@ -4,14 +4,16 @@ A phrase can only be frequent if all shorter phrases in it are.  So words are
 counted first; then pairs of neighbouring frequent words, and then triples of
 which both pairs are frequent, are screened: tasks report the phrases they
 see with counts that stop at the threshold, and those whose counts add up to
-it are candidates.  The candidates go into double-array tries, which are
-broadcast one after another.  Each task moves the states of all its text
-positions through the trie at once, word by word, and counts where they
-arrive; the sums over all tasks are the exact numbers of occurrences.
+it are frequent.  Where no count stopped, the sum is exact.  The others, which
+are dense in some texts, are dealt out to partitions, each of which builds a
+double-array trie of its own.  The corpus is read once more: what looks like
+one of them goes to the partition that has it, and the trie there counts where
+the words lead.  So each phrase of a text is looked up in one trie only,
+however many there are.
 
 Between the steps the corpus is kept as runs of word hashes without the rare
-words.  What is broadcast has a fixed bound: a filter of ``FILTER_ROWS`` words,
-or a trie of about ``TRIE_PHRASES`` phrases.
+words.  What is broadcast has a fixed bound: filters of ``FILTER_ROWS`` words.
+A trie has about ``TRIE_PHRASES`` phrases at most.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ SCORE_UNIT = 1_000_000
 TOP_PHRASES = 2000
 #: The language of texts that name none.
 NO_LANGUAGE = "und"
-#: Phrases of one trie, about; with more candidates, there are several tries.
+#: Phrases of one trie at most, about; with more candidates, there are more tries.
 TRIE_PHRASES = 1 << 19
 #: 64-bit words of the filter of frequent words or pairs.
 FILTER_ROWS = 1 << 20
@@ -50,6 +52,8 @@ _ROWS = 1 << 16
 _ENDS = ta.byte_table([(0x0A, 0x0D)] + [(ord(c), ord(c)) for c in ".,;:!?"])
 _WORDS = ~(_ENDS | ta.byte_table([(0x20, 0x20), (0x09, 0x09)]))
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
+#: Stands for the third word of a pair in the tries; hashes of words are odd.
+_NO_WORD = np.uint64(2)
 
 
 def _hashed_words(batch: pa.RecordBatch) -> tuple[ta.Words, np.ndarray, np.ndarray, pa.Array]:
@@ -120,6 +124,10 @@ def _hashes(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return batch.column(column).to_numpy().view(np.uint64)
 
 
+def _pair_key(batch: pa.RecordBatch) -> np.ndarray:
+    return _pair_keys(_hashes(batch, "a"), _hashes(batch, "b"))
+
+
 def _runs(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     """``run``: the hashes of frequent words in text order, with a zero before each run of neighbours; single ones are left out."""
     shared = docs.sparkSession.sparkContext.broadcast(_filter(frequent, lambda b: _hashes(b, "hash")))
@@ -161,57 +169,87 @@ def _sliced(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[at : at + _ROWS]) for x in columns], ["a", "b", "c", "n"])
 
 
-def _screen(runs: DataFrame, words: int, least: int, pairs: np.ndarray | None = None) -> DataFrame:
-    """``a, b, c``: the phrases of so many words that may occur ``least`` times; ``c`` is 0 for pairs.
+def _seen(runs: DataFrame, wanted: dict[int, np.ndarray | None], pairs: np.ndarray | None = None, most: int = 2**31 - 1) -> DataFrame:
+    """``a, b, c, n``: phrases that tasks see, with counts of up to ``most``; ``c`` is 0 for pairs.
 
-    Triples count only if both of their pairs pass the filter ``pairs``.
+    There are several rows for a phrase.  ``wanted`` has the lengths and a
+    filter for each, if any.  Triples count only if both of their pairs pass
+    the filter ``pairs``.
     """
-    shared = runs.sparkSession.sparkContext.broadcast(pairs)
+    shared = runs.sparkSession.sparkContext.broadcast((wanted, pairs))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, pairs = shared.value
         for run in _stretches(batches):
-            key = _pair_keys(run[:-1], run[1:])
-            near = (run[:-1] != 0) & (run[1:] != 0)
-            if words == 3:
-                near &= _passes(shared.value, key)
-                key, near = _pair_keys(key[:-1], run[2:]), near[1:] & near[:-1]
-            at = np.flatnonzero(near)
-            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-            at = at[first]
-            third = run[at + 2] if words == 3 else np.zeros(len(at), np.uint64)
-            columns = [run[at].view(np.int64), run[at + 1].view(np.int64), third.view(np.int64), np.minimum(n, least).astype(np.int32)]
-            yield from _sliced(columns)
-
-    seen = runs.mapInArrow(report, "a long, b long, c long, n int")
-    return seen.groupBy("a", "b", "c").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("a", "b", "c")
-
-
-def _count(runs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``a, b, c, n``: how often each candidate occurs."""
-    spark = runs.sparkSession
-    tries = max(1, math.ceil(candidates.count() / TRIE_PHRASES))
-    counted = None
-    for number in range(tries):
-        some = candidates.filter(F.pmod(F.xxhash64("a", "b", "c"), F.lit(tries)) == number).toArrow()
-        phrases = np.column_stack([some.column(c).to_numpy().view(np.uint64) for c in ("a", "b", "c")])
-        if not len(phrases):
-            continue
-        trie = WordTrie(phrases)
-        shared = spark.sparkContext.broadcast((trie, phrases[np.argsort(trie.ends)], np.sort(trie.ends)))
-
-        def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie, phrases, ends = shared.value
-            counts = np.zeros(len(trie.check), np.int64)
-            for run in _stretches(batches):
-                trie.count(run, 3, counts)
-            found = np.flatnonzero(counts[ends])
-            columns = [*(phrases[found, i].view(np.int64) for i in range(3)), counts[ends[found]]]
-            yield from _sliced(columns)
+            key, near = run, run != 0
+            for words in range(2, max(wanted) + 1):
+                key, near = _pair_keys(key[:-1], run[words - 1 :]), near[:-1] & near[1:]
+                if words == 2 and pairs is not None:
+                    near &= _passes(pairs, key)
+                if words not in wanted:
+                    continue
+                at = np.flatnonzero(near if wanted[words] is None else near & _passes(wanted[words], key))
+                _, first, n = np.unique(key[at], return_index=True, return_counts=True)
+                at = at[first]
+                third = run[at + 2] if words == 3 else np.zeros(len(at), np.uint64)
+                yield from _sliced([run[at].view(np.int64), run[at + 1].view(np.int64), third.view(np.int64), np.minimum(n, most).astype(np.int32)])
+
+    return runs.mapInArrow(report, "a long, b long, c long, n int")
+
+
+def _screen(runs: DataFrame, words: int, least: int, pairs: np.ndarray | None = None) -> DataFrame:
+    """``a, b, c, n``: the phrases of so many words that occur ``least`` times, and how often; ``n`` is 0 where a count stopped."""
+    seen = _seen(runs, {words: None}, pairs, least).groupBy("a", "b", "c").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    return seen.filter(F.col("n") >= least).select("a", "b", "c", F.when(F.col("most") < least, F.col("n")).otherwise(0).alias("n"))
 
-        sums = stage(runs.mapInArrow(match, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "phrases")
-        shared.unpersist()
-        counted = sums if counted is None else counted.union(sums)
-    return counted if counted is not None else candidates.withColumn("n", F.lit(0).cast("long"))
+
+def _phrases(batch: pa.RecordBatch) -> np.ndarray:
+    """The word hashes of a batch of phrases, three in a row."""
+    phrases = np.column_stack([_hashes(batch, c) for c in "abc"])
+    phrases[phrases[:, 2] == 0, 2] = _NO_WORD
+    return phrases
+
+
+def _count_in_trie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a, b, c, n`` of the candidates of a partition, which come first, with ``n`` 0; what was seen in texts follows."""
+    known, held, size, trie = [], [], 0, None
+    counts = np.zeros(0, np.int64)
+
+    def add() -> None:
+        text, times = np.concatenate([x for x, _ in held]), np.concatenate([n for _, n in held])
+        trie.count(text.ravel(), 3, counts, np.arange(0, text.size, 3), times)
+
+    for batch in batches:
+        phrases, n = _phrases(batch), batch.column("n").to_numpy()
+        if trie is None:
+            known.append(phrases[n == 0])
+            if not n.any():
+                continue
+            known = np.concatenate(known)
+            if not len(known):
+                return
+            trie = WordTrie(known)
+            counts = np.zeros(len(trie.check), np.int64)
+        held.append((phrases[n > 0], n[n > 0]))
+        size += len(n)
+        if size >= POSITIONS // 4:
+            add()
+            held, size = [], 0
+    if trie is not None:
+        if held:
+            add()
+        known[known == _NO_WORD] = 0
+        yield from _sliced([*known.view(np.int64).T, counts[trie.ends]])
+
+
+def _count(runs: DataFrame, pairs: DataFrame, triples: DataFrame) -> DataFrame:
+    """``a, b, c, n``: how often each phrase occurs; those with an ``n`` of 0 are counted."""
+    found = pairs.union(triples)
+    dense = found.filter("n = 0")
+    wanted = {2: _filter(pairs.filter("n = 0"), _pair_key), 3: _filter(triples.filter("n = 0"), lambda b: _pair_keys(_pair_key(b), _hashes(b, "c")))}
+    tries = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(dense.count() / TRIE_PHRASES))
+    dealt = dense.union(_seen(runs, wanted)).repartition(tries, "a", "b", "c").sortWithinPartitions("n")
+    return found.filter("n > 0").union(stage(dealt.mapInArrow(_count_in_trie, "a long, b long, c long, n long"), "phrases"))
 
 
 def _score(both: str, left: str, right: str) -> Column:
@@ -257,9 +295,8 @@ def set_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRA
         raise ArithmeticError("two words have the same hash")
     runs = stage(_runs(docs, frequent.select("hash")), "runs")
     pairs = stage(_screen(runs, 2, min_count), "candidates")
-    known = _filter(pairs, lambda b: _pair_keys(_hashes(b, "a"), _hashes(b, "b")))
-    triples = stage(_screen(runs, 3, min_count, known), "candidates")
-    counted = _count(runs, pairs.union(triples)).filter(F.col("n") >= min_count)
+    triples = stage(_screen(runs, 3, min_count, _filter(pairs, _pair_key)), "candidates")
+    counted = _count(runs, pairs, triples)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # First ranked in parts, so that no task gets all phrases of a language.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

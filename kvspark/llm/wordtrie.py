@@ -100,19 +100,23 @@ class WordTrie:
             self._extend(len(self.check) * 9 // 8)
         return left[~fits]
 
-    def count(self, text: np.ndarray, words: int, counts: np.ndarray) -> None:
-        """Add to ``counts`` how often each state is reached by up to ``words`` words from any position of the text."""
+    def count(self, text: np.ndarray, words: int, counts: np.ndarray, starts: np.ndarray | None = None, times: np.ndarray | None = None) -> None:
+        """Add to ``counts`` how often each state is reached by up to ``words`` words from any position of the text.
+
+        With ``starts``, only these positions count, each so many ``times``.
+        """
         near = np.minimum(np.searchsorted(self.words, text), len(self.words) - 1)
         code = np.where(self.words[near] == text, self.codes[near], -1)
         code = np.append(code, np.full(words, -1, code.dtype))
-        at, state = np.flatnonzero(code[: len(text)] >= 0), None
+        at = np.arange(len(text)) if starts is None else starts
+        weight = np.ones(len(at), np.int64) if times is None else times
         state = np.zeros(len(at), np.int32)
         for step in range(words):
             here = code[at + step]
             known = here >= 0
-            at, state, here = at[known], state[known], here[known]
+            at, state, here, weight = at[known], state[known], here[known], weight[known]
             for shift in self.shifts:
                 child = self.base[state] + (here >> shift & (FAN - 1))
                 found = self.check[child] == state
-                at, state, here = at[found], child[found], here[found]
-            counts += np.bincount(state, minlength=len(counts))
+                at, state, here, weight = at[found], child[found], here[found], weight[found]
+            counts += np.bincount(state, weight, len(counts)).astype(np.int64)

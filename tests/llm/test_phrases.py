@@ -11,6 +11,7 @@ import numpy as np
 from kvspark.llm import phrases
 from kvspark.llm.phrases import set_phrases
 from kvspark.llm.wordtrie import WordTrie
+from kvspark.workspace import stage
 
 SCHEMA = "doc_id long, text string, lang string, n long, word string"
 
@@ -59,6 +60,17 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
     assert set(found) == expected(rows, 3, 25) and len(found) == len(set(found))
 
 
+def test_texts_are_read_equally_often_for_any_number_of_tries(spark, monkeypatch):
+    docs = spark.createDataFrame(_texts(), SCHEMA).repartition(3)
+    staged = []
+    monkeypatch.setattr(phrases, "stage", lambda df, name: staged.append(name) or stage(df, name))
+    few = {tuple(r) for r in set_phrases(docs).collect()}
+    steps = len(staged)
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 20)
+    assert {tuple(r) for r in set_phrases(docs).collect()} == few
+    assert len(staged) == 2 * steps
+
+
 def test_no_texts_give_no_phrases(spark):
     docs = spark.createDataFrame([(1, None, None, 1, "x"), (2, "one two", "en", 1, "x")], SCHEMA)
     assert set_phrases(docs).collect() == [] == set_phrases(docs.limit(0)).collect()
