@@ -199,7 +199,9 @@ def _seen(runs: DataFrame, wanted: dict[int, np.ndarray | None], pairs: np.ndarr
 
 def _screen(runs: DataFrame, words: int, least: int, pairs: np.ndarray | None = None) -> DataFrame:
     """``a, b, c, n``: the phrases of so many words that occur ``least`` times, and how often; ``n`` is 0 where a count stopped."""
-    seen = _seen(runs, {words: None}, pairs, least).groupBy("a", "b", "c").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    # Dealt out first: a table of all phrases that a task sees takes much memory and saves few rows.
+    seen = _seen(runs, {words: None}, pairs, least).repartition("a", "b", "c")
+    seen = seen.groupBy("a", "b", "c").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
     return seen.filter(F.col("n") >= least).select("a", "b", "c", F.when(F.col("most") < least, F.col("n")).otherwise(0).alias("n"))
 
 
@@ -277,6 +279,19 @@ def _scored(counted: DataFrame, words: DataFrame) -> DataFrame:
     return short.union(long)
 
 
+def _counted(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent words and the number of all words by language, and ``a, b, c, n`` of the frequent phrases."""
+    seen = docs.mapInArrow(_count_words, "hash long, lang string, word string, n long").groupBy("hash", "lang", "word").agg(F.sum("n").alias("n"))
+    words = stage(seen.filter(f"word is null or n >= {min_count}"), "words")
+    frequent = words.filter("word is not null")
+    if not frequent.groupBy("hash").count().filter("count > 1").isEmpty():
+        raise ArithmeticError("two words have the same hash")
+    runs = stage(_runs(docs, frequent.select("hash")), "runs")
+    pairs = stage(_screen(runs, 2, min_count), "candidates")
+    triples = stage(_screen(runs, 3, min_count, _filter(pairs, _pair_key)), "candidates")
+    return words, _count(runs, pairs, triples)
+
+
 def set_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRASES) -> DataFrame:
     """The ``top`` phrases of each language: ``lang, rank, phrase, a, l, r, n, score``.
 
@@ -288,20 +303,13 @@ def set_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRA
     words.  Repeated rows count each time.  Ties go by count, then by phrase.
     """
     docs = docs.select("text", F.coalesce(docs["lang"].cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    seen = docs.mapInArrow(_count_words, "hash long, lang string, word string, n long").groupBy("hash", "lang", "word").agg(F.sum("n").alias("n"))
-    words = stage(seen.filter(f"word is null or n >= {min_count}"), "words")
-    frequent = words.filter("word is not null")
-    if not frequent.groupBy("hash").count().filter("count > 1").isEmpty():
-        raise ArithmeticError("two words have the same hash")
-    runs = stage(_runs(docs, frequent.select("hash")), "runs")
-    pairs = stage(_screen(runs, 2, min_count), "candidates")
-    triples = stage(_screen(runs, 3, min_count, _filter(pairs, _pair_key)), "candidates")
-    counted = _count(runs, pairs, triples)
+    with ta.small_batches(docs.sparkSession):
+        words, counted = _counted(docs, min_count)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # First ranked in parts, so that no task gets all phrases of a language.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)
-    best = _scored(counted, frequent).withColumn("rank", F.row_number().over(in_part)).filter(F.col("rank") <= top)
+    best = _scored(counted, words.filter("word is not null")).withColumn("rank", F.row_number().over(in_part)).filter(F.col("rank") <= top)
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).filter(F.col("rank") <= top)
     totals = words.filter("word is null").select("lang", "n")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -71,6 +71,27 @@ def test_texts_are_read_equally_often_for_any_number_of_tries(spark, monkeypatch
     assert len(staged) == 2 * steps
 
 
+def test_tasks_hold_few_texts_and_no_table_of_phrases(spark, monkeypatch, capsys):
+    sizes, plans = [], []
+    runs_of, screen = phrases._runs, phrases._screen
+
+    def runs(docs, frequent):
+        sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")))
+        return runs_of(docs, frequent)
+
+    def screened(*args):
+        found = screen(*args)
+        found.explain()
+        plans.append(capsys.readouterr().out)
+        return found
+
+    monkeypatch.setattr(phrases, "_runs", runs)
+    monkeypatch.setattr(phrases, "_screen", screened)
+    set_phrases(spark.createDataFrame(_texts(), SCHEMA))
+    assert sizes and max(sizes) <= 4 << 20
+    assert len(plans) == 2 and not any("Aggregate" in plan.partition("Exchange")[2] for plan in plans)
+
+
 def test_no_texts_give_no_phrases(spark):
     docs = spark.createDataFrame([(1, None, None, 1, "x"), (2, "one two", "en", 1, "x")], SCHEMA)
     assert set_phrases(docs).collect() == [] == set_phrases(docs.limit(0)).collect()
